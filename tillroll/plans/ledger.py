@@ -63,7 +63,7 @@ def first_loads(lines: DataFrame) -> DataFrame:
 
 
 def _complete(lines: DataFrame) -> DataFrame:
-    date = F.try_to_date(F.col("date"), F.lit("dd/MM/yyyy"))
+    date = F.try_to_date(F.col("date"), "dd/MM/yyyy")
     amount = F.regexp_replace(F.trim("amount"), ",", "").try_cast(MONEY)
     return lines.withColumn("_date", date).withColumn("_amount", amount).filter(
         F.col("_date").isNotNull() & F.col("_amount").isNotNull() & (F.trim("date") != "") & (F.trim("amount") != ""))

@@ -34,7 +34,7 @@ def _refetch_order() -> list[Column]:
 
 def ad_insights(raw: DataFrame) -> DataFrame:
     """Ad-level daily rows; refetched days replace older numbers."""
-    rows = raw.filter(F.col("level") == "ad").withColumn("date", F.try_to_date(F.col("date_start"), F.lit("yyyy-MM-dd")))
+    rows = raw.filter(F.col("level") == "ad").withColumn("date", F.try_to_date(F.col("date_start"), "yyyy-MM-dd"))
     latest = newest(rows, ["date", "brand_id", "ad_id"], _refetch_order())
     omni = _count(F.col("actions"), "omni_landing_page_view")
     return latest.select(
@@ -67,7 +67,7 @@ def ad_products(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
     looked up as a catalogue variant id (an equi-join, broadcast by adaptive
     execution when the catalogue is small enough)."""
     rows = (raw.filter(F.col("level") == "product")
-            .withColumn("date", F.try_to_date(F.col("date_start"), F.lit("yyyy-MM-dd")))
+            .withColumn("date", F.try_to_date(F.col("date_start"), "yyyy-MM-dd"))
             .withColumn("meta_product_id", F.coalesce("product_id", F.lit(""))))
     latest = newest(rows, ["date", "brand_id", "ad_id", "meta_product_id"], _refetch_order())
     parts = F.split(F.col("meta_product_id"), ",", 2)
@@ -134,7 +134,7 @@ def channels(raw: DataFrame) -> DataFrame:
         return F.when(vol if when_vol else ~vol, _metric(name, "bigint")).otherwise(F.lit(0)).cast("bigint")
 
     keyed = rows.select(
-        F.try_to_date(_dim("date"), F.lit("yyyyMMdd")).alias("date"), "property_id",
+        F.try_to_date(_dim("date"), "yyyyMMdd").alias("date"), "property_id",
         _not_set(_dim("sessionDefaultChannelGroup")).alias("channel_group"),
         _not_set(_dim("sessionSource")).alias("source"), _not_set(_dim("sessionMedium")).alias("medium"),
         _not_set(_dim("sessionCampaignName")).alias("campaign"),
@@ -153,7 +153,7 @@ def products(raw: DataFrame) -> DataFrame:
     pattern = r"^shopify_[^_]+_(\d+)_(\d+)$"
     ok = F.coalesce(item.rlike(pattern), F.lit(False))
     keyed = rows.select(
-        F.try_to_date(_dim("date"), F.lit("yyyyMMdd")).alias("date"), "property_id", item.alias("item_id"),
+        F.try_to_date(_dim("date"), "yyyyMMdd").alias("date"), "property_id", item.alias("item_id"),
         _not_set(_dim("sessionDefaultChannelGroup")).alias("channel_group"),
         F.when(ok, F.regexp_extract(item, pattern, 1)).alias("shopify_product_id"),
         F.when(ok, F.regexp_extract(item, pattern, 2)).alias("shopify_variant_id"),
@@ -168,7 +168,7 @@ def products(raw: DataFrame) -> DataFrame:
 
 def pages(raw: DataFrame) -> DataFrame:
     rows = latest_reports(raw, ["pages", "landing_pages"])
-    date = F.try_to_date(_dim("date"), F.lit("yyyyMMdd"))
+    date = F.try_to_date(_dim("date"), "yyyyMMdd")
     page = rows.filter(F.col("report") == "pages").select(
         date.alias("date"), "property_id", F.substring(_dim("pagePath"), 1, 1024).alias("page_path"),
         _metric("screenPageViews", "bigint").alias("views"), _metric("activeUsers", "bigint").alias("users"),
@@ -193,7 +193,7 @@ def search_console(raw: DataFrame) -> DataFrame:
     rows = latest_reports(raw, ["search_pages", "search_queries"])
     dim = F.when(F.col("report") == "search_pages", _dim("page")).otherwise(_dim("query"))
     keyed = rows.select(
-        "report", F.try_to_date(_dim("date"), F.lit("yyyy-MM-dd")).alias("date"), "property_id", dim.alias("dimension"),
+        "report", F.try_to_date(_dim("date"), "yyyy-MM-dd").alias("date"), "property_id", dim.alias("dimension"),
         _metric("clicks", "bigint").alias("clicks"), _metric("impressions", "bigint").alias("impressions"),
         _metric("ctr", "double").alias("ctr"), _metric("position", "double").alias("position"))
     return keyed.groupBy("report", "date", "property_id", "dimension").agg(
@@ -237,7 +237,7 @@ def sessions_daily(history: DataFrame | None, ch: DataFrame) -> DataFrame:
 def email(raw: DataFrame) -> DataFrame:
     rows = raw.withColumn("object_key", F.when(F.col("record_kind") == "flow",
                                                F.concat_ws(":", "object_id", "message_id")).otherwise(F.col("object_id")))
-    rows = rows.withColumn("date", F.try_to_date(F.col("date"), F.lit("yyyy-MM-dd")))
+    rows = rows.withColumn("date", F.try_to_date(F.col("date"), "yyyy-MM-dd"))
     latest = newest(rows, ["date", "brand_id", "record_kind", "object_key"],
                     [F.coalesce("delivered", F.lit(-1)), F.coalesce("form_views", F.lit(-1)), "unique_opens",
                      "unique_clicks", "conversions", "conversion_value", "form_submits", "name", "status", "send_time"])
@@ -268,7 +268,7 @@ def scheduled_snapshot(raw: DataFrame, brand: str | None) -> DataFrame:
     rows = raw.filter(F.col("record_kind") == "campaign")
     if brand is not None:
         rows = rows.filter(F.col("brand_id") == brand)
-    rows = rows.withColumn("_d", F.try_to_date(F.col("date"), F.lit("yyyy-MM-dd")))
+    rows = rows.withColumn("_d", F.try_to_date(F.col("date"), "yyyy-MM-dd"))
     latest = newest(rows, ["object_id", "brand_id"], ["_d", "send_time", "status", "name"])
     return latest.filter(F.col("status") == "Scheduled").select(
         F.col("object_id").alias("campaign_id"), "brand_id", F.coalesce("name", "object_id").alias("name"),

@@ -23,12 +23,40 @@ from tillroll.sources.landed import Landed
 
 
 class Warehouse:
+    """``materialize`` writes each core derived table once as Parquet under
+    ``work_root`` (default: a new folder in the shared checkpoint directory)
+    and reads it back: lineage is cut, reports that share a table do not
+    recompute it, and later scans get column pruning and real statistics
+    for adaptive join planning."""
+
     def __init__(self, spark: SparkSession, landed_root: str, cfg: RunConfig,
-                 stored: dict[str, DataFrame] | None = None):
+                 stored: dict[str, DataFrame] | None = None, materialize: bool = True,
+                 work_root: str | None = None):
         self.spark = spark
         self.cfg = cfg
         self.landed = Landed(spark, landed_root)
         self.stored = stored or {}
+        self.materialize = materialize
+        self._work_root = work_root
+
+    def _work(self) -> str | None:
+        if self._work_root is None:
+            import uuid
+            sc = self.spark.sparkContext
+            base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+            if not base:
+                return None
+            self._work_root = f"{base.rstrip('/')}/warehouse/{uuid.uuid4().hex}"
+        return self._work_root
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under the work folder and continue from the copy."""
+        root = self._work() if self.materialize else None
+        if root is None:
+            return df
+        path = f"{root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     # --- landed -----------------------------------------------------------
     def raw(self, table: str) -> DataFrame:
@@ -38,49 +66,51 @@ class Warehouse:
     @cached_property
     def newest_orders(self) -> DataFrame:
         """Newest landed version of every order, typed (no validation)."""
-        return orders_plan.normalize(orders_plan.newest_versions(self.raw("shop_orders")), self.cfg)
+        return self.keep("newest_orders", orders_plan.normalize(orders_plan.newest_versions(self.raw("shop_orders")), self.cfg))
 
     @cached_property
     def orders_ingested(self) -> DataFrame:
         current = self.stored.get("orders")
         if current is None:
             current = orders_plan.empty_orders(self.spark, self.cfg)
-        return orders_plan.ingest(self.raw("shop_orders"), current, self.cfg)
+        return self.keep("orders_ingested", orders_plan.ingest(self.raw("shop_orders"), current, self.cfg))
 
     @cached_property
     def line_items(self) -> DataFrame:
         batch = orders_plan.line_items(self.raw("shop_orders"), self.cfg)
         current = self.stored.get("line_items")
-        return batch if current is None else orders_plan.merge_line_items(current, batch)
+        return self.keep("line_items", batch if current is None else orders_plan.merge_line_items(current, batch))
 
     @cached_property
     def order_transactions(self) -> DataFrame:
         batch = orders_plan.order_transactions(self.raw("shop_orders"))
         current = self.stored.get("order_transactions")
         if current is None:
-            return batch
+            return self.keep("order_transactions", batch)
         from tillroll.operators.merge import upsert
-        return upsert(current, batch, ["transaction_id"])
+        return self.keep("order_transactions", upsert(current, batch, ["transaction_id"]))
 
     # --- catalogue and fulfilment ---------------------------------------------
+
     @cached_property
     def catalogue(self) -> DataFrame:
         batch = catalogue_plan.sync(self.raw("catalogue_variants"), self.cfg.extra.get("catalogue_run_ok", True))
         current = self.stored.get("product_catalogue")
-        return batch if current is None else catalogue_plan.merge(current, batch)
+        return self.keep("catalogue", batch if current is None else catalogue_plan.merge(current, batch))
 
     @cached_property
     def fulfilments(self) -> DataFrame:
         batch = fulfilment_plan.ingest(self.raw("fulfilment_orders"))
         current = self.stored.get("fulfilments")
         if current is None:
-            return batch.withColumn("override_flag", F.lit(False))
-        return fulfilment_plan.merge(current, batch)
+            return self.keep("fulfilments", batch.withColumn("override_flag", F.lit(False)))
+        return self.keep("fulfilments", fulfilment_plan.merge(current, batch))
 
     # --- payments -------------------------------------------------------------
+
     @cached_property
     def payout_lines(self) -> DataFrame:
-        return payments_plan.payout_lines(self.raw("payout_lines"), self.newest_orders)
+        return self.keep("payout_lines", payments_plan.payout_lines(self.raw("payout_lines"), self.newest_orders))
 
     @cached_property
     def payouts(self) -> DataFrame:
@@ -118,11 +148,11 @@ class Warehouse:
         """The reconciled orders table: fees, then COGS, then new-customer flags."""
         with_cogs = fulfilment_plan.apply_cogs(self.orders_with_fees, self.fulfilments, self.cfg)
         flags = orders_plan.new_customer_flags(with_cogs)
-        return (with_cogs.drop("is_new_customer")
+        return self.keep("orders", (with_cogs.drop("is_new_customer")
                 .join(flags.select("order_id", "is_new_customer"), "order_id", "left")
                 .withColumn("total_payment_fees",
                             (F.coalesce("shopify_fee_gbp", F.lit(0)) + F.coalesce("paypal_fee_amount", F.lit(0))
-                             + F.coalesce("klarna_fee_gbp", F.lit(0))).cast(MONEY)))
+                             + F.coalesce("klarna_fee_gbp", F.lit(0))).cast(MONEY))))
 
     @cached_property
     def fulfilment_status(self) -> DataFrame:

@@ -42,16 +42,18 @@ def build_session(app: str = "tillroll", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and run tables.
 
-    Only when the setting is absent (local tests) is ``fallback`` installed.
+    On a cluster this is ``spark.checkpoint.dir`` (or a directory already set
+    on the context).  Only when neither exists (local tests) is ``fallback``
+    installed as the context's checkpoint directory.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current
     if fallback is None:
         raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
     os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    sc.setCheckpointDir(fallback)
+    return sc.getCheckpointDir()
