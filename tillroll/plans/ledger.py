@@ -232,3 +232,43 @@ def card_needs_review(card: DataFrame) -> DataFrame:
     return card.filter(F.col("our_category").isNull()).select(
         "transaction_hash", "card", "transaction_date", "amount_gbp", "description", "merchant_name"
     ).orderBy(F.desc("transaction_date"), F.asc("transaction_hash"))
+
+
+RULE_COLUMNS = ["id", "ledger", "card", "pattern", "match_field", "match_type", "our_category"]
+
+
+def patch_rules(rules: DataFrame, edits: list[dict]) -> tuple[DataFrame, DataFrame]:
+    """Apply rule edits in order and return (rules, report).
+
+    ``{"op": "add", ledger, card, pattern, match_field, match_type, our_category}``
+    updates the rule with the same (ledger, pattern, match_field, card) --
+    NULL card equal to NULL -- keeping its id, or inserts it with the next id.
+    ``{"op": "remove", "id": n}`` deletes that id; the report lists every
+    removal with ``found`` false for unknown ids, which change nothing.
+    """
+    current = rules.select(*RULE_COLUMNS)
+    report = None
+    for seq, edit in enumerate(edits):
+        if edit["op"] == "add":
+            same = ((F.col("ledger") == edit["ledger"]) & (F.col("pattern") == edit["pattern"])
+                    & (F.col("match_field") == edit["match_field"])
+                    & F.col("card").eqNullSafe(F.lit(edit.get("card")).cast("string")))
+            updated = current.select(
+                "id", "ledger", "card", "pattern", "match_field",
+                F.when(same, F.lit(edit["match_type"])).otherwise(F.col("match_type")).alias("match_type"),
+                F.when(same, F.lit(edit["our_category"])).otherwise(F.col("our_category")).alias("our_category"))
+            inserted = current.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).cast("int").alias("id"),
+                                   F.count_if(same).alias("_hits")).filter(F.col("_hits") == 0).select(
+                "id", *[F.lit(edit.get(c)).cast("string").alias(c) for c in RULE_COLUMNS[1:]])
+            current = updated.unionByName(inserted)
+        elif edit["op"] == "remove":
+            rid = int(edit["id"])
+            row = current.agg(F.count_if(F.col("id") == rid).alias("_n")).select(
+                F.lit(seq).alias("edit_no"), F.lit(rid).alias("id"), (F.col("_n") > 0).alias("found"))
+            report = row if report is None else report.unionByName(row)
+            current = current.filter(F.col("id") != rid)
+        else:
+            raise ValueError(f"unknown rule edit {edit['op']!r}")
+    if report is None:
+        report = rules.sparkSession.createDataFrame([], "edit_no int, id int, found boolean")
+    return current, report

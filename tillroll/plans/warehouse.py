@@ -42,10 +42,8 @@ class Warehouse:
     def _work(self) -> str | None:
         if self._work_root is None:
             import uuid
-            sc = self.spark.sparkContext
-            base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-            if not base:
-                return None
+            from tillroll.session import checkpoint_root
+            base = checkpoint_root(self.spark)
             self._work_root = f"{base.rstrip('/')}/warehouse/{uuid.uuid4().hex}"
         return self._work_root
 

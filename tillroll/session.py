@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -53,7 +54,11 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     if current:
         return current
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
+        master = sc.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # A single-machine session: its own scratch folder is shared by all tasks.
+        fallback = tempfile.mkdtemp(prefix="tillroll-")
     os.makedirs(fallback, exist_ok=True)
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir()
