@@ -37,8 +37,20 @@ def default_config(spark: SparkSession, root: str) -> RunConfig:
     return RunConfig(as_of=data_clock(spark, root), full_history=True)
 
 
-def warehouse(spark: SparkSession, root: str, cfg: RunConfig | None = None) -> Warehouse:
-    return Warehouse(spark, root, cfg or default_config(spark, root))
+_WAREHOUSES: dict[tuple, Warehouse] = {}
+
+
+def warehouse(spark: SparkSession, root: str, cfg: RunConfig | None = None, fresh: bool = False) -> Warehouse:
+    """The warehouse of ``root`` for this session and config.
+
+    Within one session the derived tables are built once and shared by every
+    report, the way reports read the tables a nightly run has written.  Pass
+    ``fresh=True`` after the landed files have changed.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), cfg)
+    if fresh or key not in _WAREHOUSES:
+        _WAREHOUSES[key] = Warehouse(spark, root, cfg or default_config(spark, root))
+    return _WAREHOUSES[key]
 
 
 # --- shared derived inputs (cached per warehouse) ------------------------------------

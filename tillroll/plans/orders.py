@@ -208,6 +208,17 @@ def _landed_schema():
     return StructType.fromDDL(LANDED_SCHEMAS["shop_orders"])
 
 
+def first_load(raw: DataFrame, cfg: RunConfig) -> DataFrame:
+    """``ingest`` into an empty table: the passing newest versions with the
+    defaults of inserted rows, without the merge join."""
+    latest = newest_versions(window(raw, cfg))
+    batch = normalize(latest.filter(F.size(violation_reasons()) == 0), cfg)
+    defaults = {"cogs_status": F.lit("pending"), "fulfillment_match_status": F.lit("unmatched"),
+                "override_flag": F.lit(False)}
+    return batch.select("*", *[(defaults[n] if n in defaults else F.lit(None)).cast(t).alias(n)
+                               for n, t in _ENRICHED.items()])
+
+
 def ingest(raw: DataFrame, current: DataFrame, cfg: RunConfig) -> DataFrame:
     """Merge the run's landed order versions into the stored orders table.
 

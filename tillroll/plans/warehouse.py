@@ -70,7 +70,7 @@ class Warehouse:
     def orders_ingested(self) -> DataFrame:
         current = self.stored.get("orders")
         if current is None:
-            current = orders_plan.empty_orders(self.spark, self.cfg)
+            return self.keep("orders_ingested", orders_plan.first_load(self.raw("shop_orders"), self.cfg))
         return self.keep("orders_ingested", orders_plan.ingest(self.raw("shop_orders"), current, self.cfg))
 
     @cached_property
