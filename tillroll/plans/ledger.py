@@ -18,12 +18,13 @@ BANK_FIELDS = ["description", "merchant_name", "counterparty_name"]
 
 def bank_rows(raw: DataFrame) -> DataFrame:
     """One row per transaction: the settled landing if any, else the latest."""
-    picked = newest(raw, ["id"], [F.col("settled").isNotNull(), "created", "settled"])
+    cols = raw.select("id", "created", "settled", "amount", "currency", "description",
+                      F.col("merchant.name").alias("merchant_name"), F.col("counterparty.name").alias("counterparty_name"))
+    picked = newest(cols, ["id"], [F.col("settled").isNotNull(), "created", "settled"])
     return picked.select(
         F.col("id").alias("transaction_id"), F.col("created").alias("created_at"),
         F.col("settled").alias("settled_at"), (F.col("amount").cast("decimal(20,0)") / 100).cast(MONEY)
-        .alias("amount_gbp"), "currency", "description", F.col("merchant.name").alias("merchant_name"),
-        F.col("counterparty.name").alias("counterparty_name"))
+        .alias("amount_gbp"), "currency", "description", "merchant_name", "counterparty_name")
 
 
 def bank_ledger(raw: DataFrame, rules: DataFrame, current: DataFrame | None = None) -> DataFrame:

@@ -36,9 +36,21 @@ def window(raw: DataFrame, cfg: RunConfig) -> DataFrame:
     return raw
 
 
-def newest_versions(raw: DataFrame) -> DataFrame:
-    """One landed row per order id: the greatest updated_at (copies count once)."""
-    return newest(raw, ["id"], ["updated_at"])
+# Landed order fields the typed order row is built from; the transaction list
+# and presentment totals are left out so scans and shuffles do not carry them.
+ORDER_FIELDS = [
+    "id", "brand_id", "name", "created_at", "updated_at", "cancelled_at", "cancel_reason", "financial_status",
+    "fulfillment_status", "currency", "total_price", "subtotal_price", "total_tax", "total_discounts", "landing_site",
+    "payment_gateway_names", "customer", "shipping_address", "shipping_lines", "discount_codes", "fulfillments",
+    "line_items", "refunds",
+]
+
+
+def newest_versions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One landed row per order id: the greatest updated_at (copies count once).
+    ``columns`` limits the carried fields, so the scan reads only those."""
+    rows = raw if columns is None else raw.select(*columns)
+    return newest(rows, ["id"], ["updated_at"])
 
 
 # --- per-order enrichments -------------------------------------------------
@@ -211,7 +223,7 @@ def _landed_schema():
 def first_load(raw: DataFrame, cfg: RunConfig) -> DataFrame:
     """``ingest`` into an empty table: the passing newest versions with the
     defaults of inserted rows, without the merge join."""
-    latest = newest_versions(window(raw, cfg))
+    latest = newest_versions(window(raw, cfg), ORDER_FIELDS)
     batch = normalize(latest.filter(F.size(violation_reasons()) == 0), cfg)
     defaults = {"cogs_status": F.lit("pending"), "fulfillment_match_status": F.lit("unmatched"),
                 "override_flag": F.lit(False)}
@@ -226,7 +238,7 @@ def ingest(raw: DataFrame, current: DataFrame, cfg: RunConfig) -> DataFrame:
     held back (the stored order stays as it was); locked orders are untouched;
     inserted orders start with pending, unmatched COGS and no lock.
     """
-    latest = newest_versions(window(raw, cfg))
+    latest = newest_versions(window(raw, cfg), ORDER_FIELDS)
     passing = latest.filter(F.size(violation_reasons()) == 0)
     batch = normalize(passing, cfg)
     refreshed = [c for c in batch.columns if c != "order_id"]
@@ -241,7 +253,7 @@ def ingest(raw: DataFrame, current: DataFrame, cfg: RunConfig) -> DataFrame:
 def line_items(raw: DataFrame, cfg: RunConfig) -> DataFrame:
     """Typed line rows of the newest windowed version of each order; a line id
     found in several orders belongs to the order with the newest version."""
-    latest = newest_versions(window(raw, cfg))
+    latest = newest_versions(window(raw, cfg), ["id", "brand_id", "updated_at", "line_items"])
     lines = latest.select("id", "brand_id", "updated_at", F.explode("line_items").alias("l"))
     lines = lines.select(
         id_text("l.id").alias("line_item_id"), id_text("id").alias("order_id"), "brand_id",

@@ -64,7 +64,8 @@ class Warehouse:
     @cached_property
     def newest_orders(self) -> DataFrame:
         """Newest landed version of every order, typed (no validation)."""
-        return self.keep("newest_orders", orders_plan.normalize(orders_plan.newest_versions(self.raw("shop_orders")), self.cfg))
+        return self.keep("newest_orders", orders_plan.normalize(
+            orders_plan.newest_versions(self.raw("shop_orders"), orders_plan.ORDER_FIELDS), self.cfg))
 
     @cached_property
     def orders_ingested(self) -> DataFrame:

@@ -21,6 +21,8 @@ from tillroll.plans import orders as orders_plan
 from tillroll.sources.landed import LANDED_SCHEMAS
 
 SNAPSHOT_KEYS = ["brand_id", "snapshot_date", "snapshot_hour"]
+# Order fields the live snapshot needs; its state keeps only these.
+LIVE_FIELDS = ["id", "brand_id", "created_at", "updated_at", "total_price", "line_items"]
 
 
 def order_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -67,7 +69,7 @@ def daily_spend(ads: DataFrame) -> DataFrame:
 
 def live_snapshot_batch(raw_orders: DataFrame, ads: DataFrame, cfg: RunConfig) -> DataFrame:
     """The same snapshot computed in one batch over all landed versions."""
-    facts = order_facts(orders_plan.newest_versions(raw_orders), cfg)
+    facts = order_facts(orders_plan.newest_versions(raw_orders, LIVE_FIELDS), cfg)
     return snapshot_from_facts(facts, daily_spend(ads))
 
 
@@ -88,8 +90,8 @@ class LiveSnapshotJob:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         store = self.store
-        cols = StructType.fromDDL(LANDED_SCHEMAS["shop_orders"]).fieldNames()
-        batch_newest = orders_plan.newest_versions(batch).select(*cols)
+        cols = LIVE_FIELDS
+        batch_newest = orders_plan.newest_versions(batch, cols)
         touched_ids = batch_newest.select("id")
         touched_days = order_facts(batch_newest, self.cfg).select("brand_id", "snapshot_date")
         if store.exists("order_versions"):
