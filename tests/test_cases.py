@@ -213,3 +213,13 @@ def test_snapshot_mer_aggregates_each_side_first(spark):
                                       "object_key string")
     r = health.health_snapshot(o, ads, empty_s, empty_c, cat, email, CFG).first()
     assert r.mer == Decimal("3.3300")
+
+
+def test_scheduled_sync_touches_only_brands_in_the_snapshot(spark):
+    cols = "campaign_id string, brand_id string, name string"
+    current = spark.createDataFrame([("c1", "a", "old"), ("c2", "a", "gone"), ("c3", "b", "other brand")], cols)
+    snapshot = spark.createDataFrame([("c1", "a", "new"), ("c4", "a", "added")], cols)
+    rows = sorted(tuple(r) for r in marketing.sync_scheduled(current, snapshot).collect())
+    assert rows == [("c1", "a", "new"), ("c3", "b", "other brand"), ("c4", "a", "added")]
+    one = sorted(tuple(r) for r in marketing.sync_scheduled(current, snapshot.limit(0), "a").collect())
+    assert one == [("c3", "b", "other brand")]

@@ -473,11 +473,7 @@ def scheduled_campaigns_sync(spark, root, cfg=None, current: DataFrame | None =
     snap = _scheduled(w)
     if current is None:
         return snap
-    brands = [w.cfg.brand] if w.cfg.brand else [r[0] for r in snap.select("brand_id").distinct().collect()]
-    out = current
-    for b in brands:
-        out = marketing.sync_scheduled(out, snap.filter(F.col("brand_id") == b), b)
-    return out
+    return marketing.sync_scheduled(current, snap, w.cfg.brand)
 
 
 def page_audits_ingest(spark, root, cfg=None):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
 from tillroll.functions import MONEY, first_of, id_text, money, newest, pct, ratio
-from tillroll.operators.merge import sync_snapshot
+from tillroll.operators.merge import sync_snapshot, sync_snapshot_within
 
 # --- ads --------------------------------------------------------------------------
 
@@ -275,8 +275,13 @@ def scheduled_snapshot(raw: DataFrame, brand: str | None) -> DataFrame:
         F.lower("status").alias("status"), F.col("send_time").alias("scheduled_at"))
 
 
-def sync_scheduled(current: DataFrame, snapshot: DataFrame, brand: str) -> DataFrame:
-    return sync_snapshot(current, snapshot, ["campaign_id", "brand_id"], F.col("brand_id") == brand)
+def sync_scheduled(current: DataFrame, snapshot: DataFrame, brand: str | None = None) -> DataFrame:
+    """Stored scheduled campaigns made equal to the snapshot: for one brand,
+    or for every brand the snapshot holds."""
+    keys = ["campaign_id", "brand_id"]
+    if brand is not None:
+        return sync_snapshot(current, snapshot.filter(F.col("brand_id") == brand), keys, F.col("brand_id") == brand)
+    return sync_snapshot_within(current, snapshot, keys, ["brand_id"])
 
 
 # --- page speed ----------------------------------------------------------------------
