@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.config import RunConfig
 from tillroll.operators.merge import upsert
 from tillroll.plans import fulfilment, health, ledger, marketing, merchandising, orders, payments
-from tillroll.functions import local_month
+from tillroll.functions import local_month, pct, ratio
 
 from helpers import landed
 
@@ -223,3 +223,14 @@ def test_scheduled_sync_touches_only_brands_in_the_snapshot(spark):
     assert rows == [("c1", "a", "new"), ("c3", "b", "other brand"), ("c4", "a", "added")]
     one = sorted(tuple(r) for r in marketing.sync_scheduled(current, snapshot.limit(0), "a").collect())
     assert one == [("c3", "b", "other brand")]
+
+
+def test_ratio_rounds_once_and_half_up(spark):
+    df = spark.createDataFrame([(Decimal("1.0600"), 183), (Decimal("1.0000"), 8), (Decimal("-2.0000"), 3),
+                                (Decimal("5.0000"), 0)], "a decimal(18,4), b bigint")
+    rows = df.select(ratio("a", "b", 4, factor=1000).alias("per_mille"), ratio("a", "b", 2).alias("r"),
+                     pct("a", "b", 2).alias("p")).collect()
+    # 1060 / 183 = 5.79234..., which a decimal division would cut to 5.792350 and then round up.
+    assert [r.per_mille for r in rows] == [Decimal("5.7923"), Decimal("125.0000"), Decimal("-666.6667"), None]
+    assert [r.r for r in rows] == [Decimal("0.0100"), Decimal("0.1300"), Decimal("-0.6700"), None]
+    assert [r.p for r in rows] == [Decimal("0.5800"), Decimal("12.5000"), Decimal("-66.6700"), None]

@@ -3,6 +3,8 @@ and inside whole-stage code generation; nothing here is a Python UDF."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,13 +45,27 @@ def dec(c) -> Column:
     return col_or_lit(c).cast("decimal(28,4)")
 
 
+_WHOLE = "decimal(38,0)"
+
+
 def ratio(num, den, scale: int = 4, factor: int | None = None) -> Column:
-    """num / den rounded half up; NULL when den is 0 or NULL.  ``factor``
-    multiplies before dividing (x100 for percentages)."""
-    n = dec(num)
-    if factor is not None:
-        n = n * F.lit(factor)
-    return round_money(F.try_divide(n, dec(den)), scale)
+    """num / den rounded half up (away from zero) to ``scale`` places; NULL
+    when den is 0 or NULL.  ``factor`` multiplies before dividing (x100 for
+    percentages).
+
+    Both sides are taken at 4 places and scaled to whole numbers, and the
+    quotient is rounded with one exact integral division.  A decimal division
+    would first cut the quotient to the few places Spark keeps for wide
+    operands and then round a second time.
+    """
+    n = (dec(num) * 10000).cast(_WHOLE)
+    d = (dec(den) * 10000).cast(_WHOLE)
+    top = F.abs(n) * (2 * (10 ** scale) * (factor or 1)) + F.abs(d)
+    twice_d = F.abs(d) * 2
+    magnitude = ((top - top % twice_d) / twice_d).cast(_WHOLE)
+    signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
+    step = F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale + 1},{scale})")
+    return F.when(d != 0, (signed * step).cast(MONEY))
 
 
 def pct(num, den, scale: int = 2) -> Column:
