@@ -53,13 +53,14 @@ def ratio(num, den, scale: int = 4, factor: int | None = None) -> Column:
     when den is 0 or NULL.  ``factor`` multiplies before dividing (x100 for
     percentages).
 
-    Both sides are taken at 4 places and scaled to whole numbers, and the
-    quotient is rounded with one exact integral division.  A decimal division
-    would first cut the quotient to the few places Spark keeps for wide
-    operands and then round a second time.
+    Both sides are taken at 8 places (exact for amounts, counts and products
+    of two amounts) and scaled to whole numbers, and the quotient is rounded
+    with one exact integral division.  A decimal division would first cut the
+    quotient to the few places Spark keeps for wide operands and then round a
+    second time.
     """
-    n = (dec(num) * 10000).cast(_WHOLE)
-    d = (dec(den) * 10000).cast(_WHOLE)
+    n = (col_or_lit(num).cast("decimal(38,8)") * 10 ** 8).cast(_WHOLE)
+    d = (col_or_lit(den).cast("decimal(38,8)") * 10 ** 8).cast(_WHOLE)
     top = F.abs(n) * (2 * (10 ** scale) * (factor or 1)) + F.abs(d)
     twice_d = F.abs(d) * 2
     magnitude = ((top - top % twice_d) / twice_d).cast(_WHOLE)

@@ -41,7 +41,7 @@ def variant_sales(lines: DataFrame, orders: DataFrame, catalogue: DataFrame) ->
                            F.col("active").alias("variant_active"))
     j = (lines.drop("product_title").join(o, "order_id")
          .join(cat, ["product_id", "variant_id", "brand_id"], "left"))
-    allocated = round_money(F.try_divide(F.col("line_total_gbp") * F.col("_order_cogs"), F.col("subtotal_gbp")), 4)
+    allocated = ratio(F.col("line_total_gbp") * F.col("_order_cogs"), F.col("subtotal_gbp"), 4)
     line_cogs = F.coalesce(F.col("line_cogs_gbp"), F.when(F.col("subtotal_gbp") != 0, allocated)).cast(MONEY)
     out = j.select(
         "line_item_id", "order_id", "brand_id", "order_created_at", "financial_status", "product_id", "variant_id",

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import MONEY, id_text, money, newest, round_money
+from tillroll.functions import MONEY, id_text, money, newest, ratio
 
 
 # --- card-processor payouts ---------------------------------------------------
@@ -50,7 +50,7 @@ def settle_card_fees(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return o.select(
         "order_id",
         F.when(settled, F.col("_settled")).otherwise(F.col("shopify_fee_gbp")).cast(MONEY).alias("shopify_fee_gbp"),
-        F.when(settled, round_money(F.try_divide(F.col("_settled") * 100, F.col("revenue_gbp")), 4))
+        F.when(settled, ratio("_settled", "revenue_gbp", 4, factor=100))
         .otherwise(F.col("shopify_fee_pct")).cast(MONEY).alias("shopify_fee_pct"),
         F.when(settled, "settled").when(F.col("shopify_fee_gbp").isNotNull(), "estimated").alias("fee_source"))
 
@@ -90,7 +90,7 @@ def paypal_fees(orders: DataFrame, txns: DataFrame, order_txns: DataFrame) -> Da
     locked = F.coalesce(F.col("override_flag"), F.lit(False))
 
     def conv(c: str) -> Column:
-        return round_money(F.try_divide(F.col(f"t.{c}") * F.col("revenue_gbp"), F.col("t.transaction_amount")), 4)
+        return ratio(F.col(f"t.{c}") * F.col("revenue_gbp"), F.col("t.transaction_amount"), 4)
 
     return j.select(
         "order_id",
@@ -137,6 +137,6 @@ def klarna_fees(orders: DataFrame, txns: DataFrame, order_txns: DataFrame) -> Da
                       *[F.col(c) if c in orders.columns else F.lit(None).cast(t).alias(c)
                         for c, t in [("override_flag", "boolean"), ("klarna_fee_gbp", MONEY)]])
     j = o.join(sums.filter(F.col("s") > 0), "order_id")
-    fee = round_money(F.try_divide(F.abs(F.coalesce(F.col("f"), F.lit(0))) * F.col("revenue_gbp"), F.col("s")), 4)
+    fee = ratio(F.abs(F.coalesce(F.col("f"), F.lit(0))) * F.col("revenue_gbp"), F.col("s"), 4)
     return j.select("order_id", F.when(F.coalesce(F.col("override_flag"), F.lit(False)), F.col("klarna_fee_gbp"))
                     .otherwise(fee).cast(MONEY).alias("klarna_fee_gbp"))
