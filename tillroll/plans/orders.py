@@ -293,10 +293,11 @@ def customers(raw: DataFrame) -> DataFrame:
     and consent fields take the last non-NULL value, counters the last value.
     One aggregate per (customer, brand) -- ``max_by`` over non-NULL values --
     so a reseller customer with a large share of all orders is combined
-    map-side instead of being gathered into one task.
+    map-side instead of being gathered into one task.  Exact repeats of a
+    version need no separate pass: they tie on the ordering and carry the
+    same values, so they cannot change any of these aggregates.
     """
     rows = (raw.filter(F.col("customer").isNotNull())
-            .dropDuplicates(["id", "updated_at"])
             .select(id_text("customer.id").alias("customer_id"), "brand_id", "created_at",
                     F.struct("updated_at", "id").alias("_o"),
                     blank_to_null(F.lower(F.trim(F.col("customer.email")))).alias("customer_email"),
