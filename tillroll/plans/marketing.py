@@ -222,7 +222,8 @@ def sessions_daily(history: DataFrame | None, ch: DataFrame) -> DataFrame:
         F.sum("sessions").cast("bigint").alias("sessions"), F.sum("engaged_sessions").cast("bigint").alias("engaged_sessions"),
         F.sum("new_users").cast("bigint").alias("new_users"))
     if history is None:
-        return live.withColumn("source", F.lit("live"))
+        return live.filter(F.col("date") > F.lit("1900-01-01").cast("date")).select(
+            "date", "property_id", "sessions", "engaged_sessions", "new_users", F.lit("live").alias("source"))
     cutoff = history.groupBy("property_id").agg(F.max("date").alias("_cutoff"))
     after = live.join(cutoff, "property_id", "left").filter(
         F.col("date") > F.coalesce("_cutoff", F.lit("1900-01-01").cast("date"))).drop("_cutoff")
