@@ -71,19 +71,6 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {kind}, ids array<int>")
 
 
-def token_bytes(tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all tokens of a byte-level vocabulary, one after another; where each starts; its length."""
-    # The printable characters stand for themselves, the other bytes for the characters from 256 on.
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    vocabulary = encoder(tokenizer).tokenizer.get_vocab(with_added_tokens=True)
-    by_id = [b""] * (max(vocabulary.values()) + 1)
-    for token, i in vocabulary.items():
-        by_id[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
-    length = np.array([len(x) for x in by_id], np.int64)
-    return np.frombuffer(b"".join(by_id), np.uint8), np.cumsum(length) - length, length
-
-
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Adds text, what ``decode(ids, skip_special_tokens=False)`` gives, to rows of doc_id and ids.
 
@@ -92,7 +79,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = read_tokenizer(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool, first, size = token_bytes(tokenizer)
+        pool, first, size = encoder(tokenizer).token_bytes
         for batch in batches:
             lists = batch.column("ids")
             ids = lists.flatten().to_numpy(zero_copy_only=False)

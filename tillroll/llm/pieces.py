@@ -15,11 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Distinct pieces that an encoder remembers before it starts afresh, which bounds a worker's memory.
-REMEMBERED = 600_000
 # Bytes of text that are cut and encoded at a time.
 GROUP_BYTES = 32 << 20
+# Distinct pieces that an encoder remembers before it starts afresh, which bounds a worker's memory.
+REMEMBERED = 2_000_000
+# Pieces that are encoded as one text.
+JOINED = 10_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -93,6 +96,19 @@ def gather(pool: np.ndarray, first: np.ndarray, length: np.ndarray, block: int =
     return out
 
 
+def token_bytes(tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens of a byte-level vocabulary, one after another; where each starts; its length."""
+    # The printable characters stand for themselves, the other bytes for the characters from 256 on.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    by_id = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        by_id[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
+    length = np.array([len(x) for x in by_id], np.int64)
+    return np.frombuffer(b"".join(by_id), np.uint8), np.cumsum(length) - length, length
+
+
 class PieceEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
 
@@ -109,45 +125,70 @@ class PieceEncoder:
                        and not split.get("add_prefix_space") and spec.get("normalizer") is None
                        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or set(t["content"]) & set(" \n")
                                    for t in spec.get("added_tokens", [])))
+        self.token_bytes = token_bytes(self.tokenizer)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.pool = np.zeros(0, np.uint32)
-        self.length = np.zeros(0, np.int64)
+        self.known = pa.array([], pa.large_string())
+        self.pool, self.first, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, where in them each piece's start, and how many it has.
+
+        Pieces that begin with white space and end with a visible sign split from each other in a row as well,
+        so they are encoded as long texts; the bytes of the tokens tell which piece each belongs to.
+        """
+        content, at = bytes_and_offsets(pieces)
+        size = np.diff(at)
+        begins = np.isin(content[at[:-1]], (0x20, 0x0A))
+        last = content[at[1:] - 1]
+        ends = (last > 0x20) & (last < 0x7F) | (last >= 0x80) & (size > 1) & (content[np.maximum(at[1:] - 2, 0)] == 0xC3)
+        row = np.flatnonzero(begins & ends) if self.splits else np.zeros(0, np.int64)
+        alone = np.setdiff1d(np.arange(len(size)), row)
+        texts = [content[at[i]:at[i + 1]].tobytes().decode() for i in alone]
+        joined, stops = gather(content, at[row], size[row]), np.cumsum(size[row])
+        for i in range(0, len(row), JOINED):
+            texts.append(joined[stops[i] - size[row[i]]:stops[min(i + JOINED, len(row)) - 1]].tobytes().decode())
+        ids, count = [np.zeros(0, np.uint32)], []
+        for i in range(0, len(texts), 1000):
+            for e in self.tokenizer.encode_batch_fast(texts[i:i + 1000], add_special_tokens=False):
+                ids.append(np.array(e.ids, np.uint32))
+                count.append(len(ids[-1]))
+        pool, count = np.concatenate(ids), np.array(count, np.int64)
+        apart = int(count[:len(alone)].sum())
+        length = np.zeros(len(size), np.int64)
+        length[alone] = count[:len(alone)]
+        read = np.cumsum(self.token_bytes[2][pool[apart:]])
+        length[row] = np.diff(np.searchsorted(read, stops, "left") + 1, prepend=0)
+        first = np.zeros(len(size), np.int64)
+        first[alone] = np.cumsum(length[alone]) - length[alone]
+        first[row] = apart + np.cumsum(length[row]) - length[row]
+        return pool, first, length
 
     def _pieces(self, content: np.ndarray, offsets: np.ndarray):
-        """Cuts the texts and encodes the distinct pieces that aren't known yet.
+        """Cuts the texts and encodes each distinct piece that isn't known yet.
 
-        Returns a pool of ids, where in it each piece's ids start, how many they are, and the number
-        of pieces before each text.  Only pieces that occur more than once are remembered.
+        Returns a pool of ids, where in it each piece's ids start, how many they are, and the number of pieces
+        before each text.
         """
         cut = safe_places(content) if self.splits else np.zeros(len(content), bool)
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         coded = as_strings(content, starts).dictionary_encode()
-        code = coded.indices.to_numpy(zero_copy_only=False)
-        pieces = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self._forget()
-        row = np.fromiter((self.known.get(p, -1) for p in pieces), np.int64, len(pieces))
+        row = pc.index_in(coded.dictionary, value_set=self.known).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
         new = np.flatnonzero(row < 0)
-        often = np.bincount(code, minlength=len(pieces))[new] > 1
-        new = np.concatenate([new[often], new[~often]])  # those to remember come first
-        ids, lengths = [], []
-        for i in range(0, len(new), 20_000):
-            for e in self.tokenizer.encode_batch_fast([pieces[j] for j in new[i:i + 20_000]], add_special_tokens=False):
-                lengths.append(len(e))
-                ids.extend(e.ids)
-        row[new] = len(self.known) + np.arange(len(new))
-        length = np.concatenate([self.length, np.array(lengths, np.int64)])
-        pool = np.concatenate([self.pool, np.array(ids, np.uint32)])
-        first = np.cumsum(length) - length
-        keep = len(self.known) + int(often.sum())
-        self.known.update((pieces[j], int(row[j])) for j in new[:int(often.sum())])
-        self.length, self.pool = length[:keep].copy(), pool[:int(length[:keep].sum())].copy()
-        row = row[code]
-        return pool, first[row], length[row], np.searchsorted(starts, offsets)
+        if len(new):
+            row[new] = len(self.known) + np.arange(len(new))
+            pieces = coded.dictionary.take(pa.array(new))
+            pool, first, length = self._distinct(pieces)
+            self.known = pa.concat_arrays([self.known, pieces])
+            self.first = np.concatenate([self.first, first + len(self.pool)])
+            self.length = np.concatenate([self.length, length])
+            self.pool = np.concatenate([self.pool, pool])
+        row = row[coded.indices.to_numpy(zero_copy_only=False)]
+        return self.pool, self.first[row], self.length[row], np.searchsorted(starts, offsets)
 
     def count(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens of each text."""

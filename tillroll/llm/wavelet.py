@@ -46,7 +46,9 @@ class WaveletMatrix:
         for digit in range(digits - 1, -1, -1):
             one = (ids >> digit & 1).astype(bool)
             planes.append(np.packbits(one, bitorder="little"))
-            ones = np.add.reduceat(one, np.arange(0, n, BLOCK), dtype=np.uint32) if n else np.zeros(0, np.uint32)
+            padded = np.zeros(-(-n // BLOCK) * BLOCK // 8, np.uint8)
+            padded[:len(planes[-1])] = planes[-1]
+            ones = np.bitwise_count(padded.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.uint32)
             ranks.append(np.cumsum(ones, dtype=np.uint32) - ones)
             ids = np.concatenate([ids[~one], ids[one]])
             zeros.append(n - int(ones.sum()))
