@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import as_strings, by_bytes, bytes_and_offsets, encoder, gather, read_tokenizer, safe_places
+from tillroll.llm.pieces import as_strings, by_bytes, by_size, bytes_and_offsets, encoder, gather, read_tokenizer, safe_places
 from tillroll.llm.shared import map_arrow, table
 
 # A cut follows one byte in 512 on average, and depends on the 8 bytes up to it.
@@ -56,7 +56,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer)
         for batch in batches:
-            for part in by_bytes(batch):
+            for part in by_bytes(batch, most=8 << 20):
                 content, offsets = bytes_and_offsets(part.column("text"))
                 starts = chunk_starts(content, offsets) if bpe.splits else offsets[:-1][np.diff(offsets) > 0]
                 chunks = as_strings(content, starts).dictionary_encode()
@@ -81,17 +81,19 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool, first, size = encoder(tokenizer).token_bytes
         for batch in batches:
-            lists = batch.column("ids")
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            count = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            ends = np.concatenate([[0], np.cumsum(size[ids])])[np.concatenate([[0], np.cumsum(count)])]
-            content = gather(pool, first[ids], size[ids])
-            texts = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(content))
-            try:
-                texts.validate(full=True)
-            except pa.ArrowInvalid:
-                texts = pa.array([content[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, texts.cast(pa.string())], ["doc_id", "ids", "text"])
+            length = np.nan_to_num(batch.column("ids").value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+            for part in by_size(batch, np.cumsum(np.insert(length, 0, 0)), 2 << 20):
+                lists = part.column("ids")
+                ids = lists.flatten().to_numpy(zero_copy_only=False)
+                count = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+                ends = np.concatenate([[0], np.cumsum(size[ids])])[np.cumsum(np.insert(count, 0, 0))]
+                content = gather(pool, first[ids], size[ids])
+                texts = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(content))
+                try:
+                    texts.validate(full=True)
+                except pa.ArrowInvalid:
+                    texts = pa.array([content[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, texts.cast(pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return map_arrow(encoded.select("doc_id", "ids"), run, f"doc_id {kind}, ids array<int>, text string")

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that are cut and encoded at a time.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
 # Distinct pieces that an encoder remembers before it starts afresh, which bounds a worker's memory.
 REMEMBERED = 2_000_000
 # Pieces that are encoded as one text.
@@ -69,9 +69,8 @@ def as_strings(content: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(content))
 
 
-def by_bytes(batch: pa.RecordBatch, column: str = "text", most: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``most`` bytes of text each, and one row at least."""
-    _, offsets = bytes_and_offsets(batch.column(column))
+def by_size(batch: pa.RecordBatch, offsets: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch, of one row at least, whose values take up about ``most`` places between ``offsets``."""
     begin = 0
     while begin < batch.num_rows:
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + most, "right")) - 1)
@@ -79,6 +78,11 @@ def by_bytes(batch: pa.RecordBatch, column: str = "text", most: int = GROUP_BYTE
         begin = end
 
 
+def by_bytes(batch: pa.RecordBatch, column: str = "text", most: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``most`` bytes of text each."""
+    return by_size(batch, bytes_and_offsets(batch.column(column))[1], most)
+
+
 def gather(pool: np.ndarray, first: np.ndarray, length: np.ndarray, block: int = 1 << 20) -> np.ndarray:
     """pool[first[0] : first[0] + length[0]], pool[first[1] : ...], ... one after another.
 

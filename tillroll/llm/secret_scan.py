@@ -55,14 +55,18 @@ def described(found: DataFrame, docs: DataFrame) -> DataFrame:
     return found.join(covered, "token", "left").withColumn("covered", F.coalesce("letters", F.lit(0)) / whole).drop("letters")
 
 
-def train(findings: DataFrame, labels: DataFrame, most: int = LABELLED) -> PipelineModel:
-    """A forest that learns from at most ``most`` of the ``findings`` with a label: ``labels`` has token and secret (0 or 1).
+def labelled(findings: DataFrame, labels: DataFrame, most: int = LABELLED) -> DataFrame:
+    """Those ``findings`` that have a label in ``labels`` (token, and secret: 0 or 1), each token once, ``most`` at most.
 
     Which tokens, if there are more, a hash of them decides.  Of several labels for a token, 1 holds.
     """
     known = labels.where("token IS NOT NULL AND secret IS NOT NULL").groupBy("token").agg(F.max("secret").cast("double").alias("secret"))
-    known = stored(known.orderBy(F.xxhash64("token"), "token").limit(most), "labelled-findings")
-    rows = findings.dropDuplicates(["token"]).join(known, "token")
+    known = stored(known.orderBy(F.xxhash64("token"), "token").limit(most), "labels")
+    return stored(findings.join(known, "token").dropDuplicates(["token"]), "labelled-findings")
+
+
+def train(rows: DataFrame) -> PipelineModel:
+    """A forest that learns from labelled findings."""
     forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=20, maxDepth=6, seed=7)
     words = HashingTF(inputCol="near", outputCol="words", numFeatures=256, binary=True)
     return Pipeline(stages=[words, VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features"), forest]).fit(rows)
@@ -71,13 +75,14 @@ def train(findings: DataFrame, labels: DataFrame, most: int = LABELLED) -> Pipel
 def scan(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, at, value_sha256, length, score (0 to 1) and secret (score of a half or more) for each candidate of ``docs``.
 
-    The secrets themselves aren't passed on.  ``labels`` are findings known to be right (1) or wrong (0); without any,
-    or with one kind alone, every candidate gets the share of right ones among them, or a half.
+    The secrets themselves aren't passed on.  ``labels`` are findings known to be right (1) or wrong (0).  If those among
+    the candidates are all of one kind, every candidate scores like them; without any, a half.
     """
     found = stored(described(candidates(docs), docs), "findings")
-    kinds = labels.where("token IS NOT NULL AND secret IS NOT NULL").agg(F.min("secret"), F.max("secret")).first()
-    if kinds[0] == kinds[1]:
-        judged = found.withColumn("score", F.lit(0.5 if kinds[0] is None else float(kinds[0])))
+    rows = labelled(found, labels)
+    low, high = rows.agg(F.min("secret"), F.max("secret")).first()
+    if low == high:
+        judged = found.withColumn("score", F.lit(0.5 if low is None else low))
     else:
-        judged = train(found, labels).transform(found).withColumn("score", vector_to_array("probability")[1])
+        judged = train(rows).transform(found).withColumn("score", vector_to_array("probability")[1])
     return judged.select("doc_id", "at", F.sha2("value", 256).alias("value_sha256"), "length", "score", (F.col("score") >= 0.5).alias("secret"))
