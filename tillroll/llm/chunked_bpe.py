@@ -45,11 +45,27 @@ def chunk_starts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], joins]))
 
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def texts_of(ids: np.ndarray, at: np.ndarray, tokens: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Array:
+    """What ``decode(ids, skip_special_tokens=False)`` gives for each list; ``at`` tells where in ``ids`` the lists start.
+
+    Bytes that don't form whole characters become U+FFFD.
+    """
+    pool, first, size = tokens
+    ends = np.concatenate([[0], np.cumsum(size[ids])])[at]
+    content = gather(pool, first[ids], size[ids])
+    texts = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(content))
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array([content[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])])
+    return texts.cast(pa.string())
+
+
+def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
     """doc_id and ids (array of int) of each row, as ``encode(text, add_special_tokens=False)`` gives them.
 
-    A missing or empty text has an empty array; repeated rows and missing ids are kept as they are;
-    other columns are ignored.
+    With ``decoded``, also text, decoded from the ids in the same task.  A missing or empty text has an empty
+    array; repeated rows and missing ids are kept as they are; other columns are ignored.
     """
     tokenizer = read_tokenizer(tokenizer_path)
 
@@ -64,36 +80,26 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 code = chunks.indices.to_numpy(zero_copy_only=False)
                 length = np.diff(at)[code]
                 ends = np.concatenate([[0], np.cumsum(length)])[np.searchsorted(starts, offsets)]
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gather(ids, at[code], length).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
+                ids = gather(ids, at[code], length).view(np.int32)
+                columns = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+                yield pa.RecordBatch.from_arrays(columns + [texts_of(ids, ends, bpe.token_bytes)] * decoded, ["doc_id", "ids", "text"][:2 + decoded])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {kind}, ids array<int>")
+    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {kind}, ids array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Adds text, what ``decode(ids, skip_special_tokens=False)`` gives, to rows of doc_id and ids.
-
-    Missing ids count as none.  Bytes that don't form whole characters become U+FFFD.
-    """
-    tokenizer = read_tokenizer(tokenizer_path)
+    """Adds text to rows of doc_id and ids; missing ids count as none."""
+    tokens = encoder(read_tokenizer(tokenizer_path)).token_bytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool, first, size = encoder(tokenizer).token_bytes
         for batch in batches:
             length = np.nan_to_num(batch.column("ids").value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
             for part in by_size(batch, np.cumsum(np.insert(length, 0, 0)), 2 << 20):
                 lists = part.column("ids")
-                ids = lists.flatten().to_numpy(zero_copy_only=False)
                 count = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-                ends = np.concatenate([[0], np.cumsum(size[ids])])[np.cumsum(np.insert(count, 0, 0))]
-                content = gather(pool, first[ids], size[ids])
-                texts = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(content))
-                try:
-                    texts.validate(full=True)
-                except pa.ArrowInvalid:
-                    texts = pa.array([content[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, texts.cast(pa.string())], ["doc_id", "ids", "text"])
+                texts = texts_of(lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(np.insert(count, 0, 0)), tokens)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, texts], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return map_arrow(encoded.select("doc_id", "ids"), run, f"doc_id {kind}, ids array<int>, text string")
@@ -102,7 +108,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def document_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encodes and decodes the table ``documents``; returns the token count and digests of both results."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return decode(encode(table(spark, folder, "documents"), path), path).select(
+    return encode(table(spark, folder, "documents"), path, decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 # Bytes of text that are cut and encoded at a time.
 GROUP_BYTES = 16 << 20
 # Distinct pieces that an encoder remembers before it starts afresh, which bounds a worker's memory.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_500_000
 # Pieces that are encoded as one text.
 JOINED = 10_000
 
@@ -154,8 +154,9 @@ class PieceEncoder:
         for i in range(0, len(row), JOINED):
             texts.append(joined[stops[i] - size[row[i]]:stops[min(i + JOINED, len(row)) - 1]].tobytes().decode())
         ids, count = [np.zeros(0, np.uint32)], []
-        for i in range(0, len(texts), 1000):
-            for e in self.tokenizer.encode_batch_fast(texts[i:i + 1000], add_special_tokens=False):
+        # A few long texts at a time, as the tokenizer keeps over a hundred bytes for each token meanwhile.
+        for part in [*(texts[i:min(i + 1000, len(alone))] for i in range(0, len(alone), 1000)), *([t] for t in texts[len(alone):])]:
+            for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 ids.append(np.array(e.ids, np.uint32))
                 count.append(len(ids[-1]))
         pool, count = np.concatenate(ids), np.array(count, np.int64)
