@@ -44,7 +44,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, ids and the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return chunked_bpe.decode(chunked_bpe.encode(docs, path), path)
+    return chunked_bpe.encode(docs, path, decoded=True)
 
 
 STAGES = [
