@@ -116,7 +116,8 @@ def token_bytes(tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class PieceEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker for each core
         from tokenizers import Tokenizer
 
@@ -180,7 +181,7 @@ class PieceEncoder:
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
         coded = as_strings(content, starts).dictionary_encode()
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self._forget()
         row = pc.index_in(coded.dictionary, value_set=self.known).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
         new = np.flatnonzero(row < 0)
@@ -207,6 +208,6 @@ class PieceEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(tokenizer: str) -> PieceEncoder:
+def encoder(tokenizer: str, remembered: int = REMEMBERED) -> PieceEncoder:
     """The worker's encoder for a tokenizer; it lives as long as the worker."""
-    return PieceEncoder(tokenizer)
+    return PieceEncoder(tokenizer, remembered)
