@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -36,7 +36,8 @@ class RunConfig:
     cogs_estimate_rate: Decimal = Decimal("0.421")
     # Share of revenue kept after cost of goods, used for the live net-profit card.
     net_margin_rate: Decimal = Decimal("0.579")
-    extra: dict = field(default_factory=dict, compare=False)
+    # Whether the catalogue sync ran without errors; only then do unseen variants become inactive.
+    catalogue_run_ok: bool = True
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "as_of", _utc(self.as_of))

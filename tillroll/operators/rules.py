@@ -1,55 +1,41 @@
 """Rule-based categorisation of ledger rows.
 
-The rule table is a small, fixed configuration table.  Its rows are folded
-into one array (ordered by id, so the first match is the highest-precedence
-rule), broadcast as a one-row table, and each ledger row picks its winner
-with a higher-order ``filter`` -- a projection, so categorising never
-shuffles the ledger.  The fold is only done after checking the rule count.
+Rules are matched against the distinct texts of a ledger, of which there are far fewer than rows.  Exact
+rules are an equi-join; the others, which look for a part of the text, are laid against each text.  The
+lowest rule id wins, and its category is joined back to the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_RULES = 50_000
-
-
-def rule_array(rules: DataFrame, ledger: str) -> DataFrame:
-    """One row holding the ledger's rules sorted by id."""
-    scoped = rules.filter(F.col("ledger") == ledger)
-    n = scoped.count()
-    if n > MAX_BROADCAST_RULES:
-        raise ValueError(f"{n} {ledger} rules exceed the broadcast bound of {MAX_BROADCAST_RULES}")
-    return scoped.agg(F.array_sort(F.collect_list(F.struct(
-        "id", "card", "pattern", "match_field", "match_type", "our_category"))).alias("_rules"))
+from functools import reduce
 
-
-def _field(rule: Column, row: dict[str, Column]) -> Column:
-    value = F.lit(None).cast("string")
-    for name, col in row.items():
-        value = F.when(rule["match_field"] == name, col).otherwise(value)
-    return F.trim(value)
-
-
-def matches(rule: Column, row: dict[str, Column], card: Column | None, case_sensitive_exact: bool) -> Column:
-    value = _field(rule, row)
-    usable = value.isNotNull() & (value != "")
-    low, pat = F.lower(value), F.lower(rule["pattern"])
-    exact = (value == rule["pattern"]) if case_sensitive_exact else (low == pat)
-    hit = (F.when(rule["match_type"] == "exact", exact)
-           .when(rule["match_type"] == "contains", F.instr(low, pat) > 0)
-           .when(rule["match_type"] == "prefix", F.startswith(low, pat))
-           .otherwise(F.lit(False)))
-    scope = F.lit(True) if card is None else (rule["card"].isNull() | (rule["card"] == card))
-    return F.coalesce(usable & hit & scope, F.lit(False))
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def categorize(rows: DataFrame, rules: DataFrame, ledger: str, fields: list[str], card: str | None = None,
                out: str = "_rule_category") -> DataFrame:
-    """Add ``out``: the category of the first matching rule, NULL when none."""
-    arr = F.broadcast(rule_array(rules, ledger))
-    row = {f: F.col(f) for f in fields}
-    card_col = F.col(card) if card else None
-    winner = F.get(F.filter(F.col("_rules"), lambda r: matches(r, row, card_col, ledger == "bank")), 0)
-    return rows.crossJoin(arr).withColumn(out, winner["our_category"]).drop("_rules")
+    """Add ``out``: the category of the first matching rule, NULL when none.
+
+    Exact bank rules distinguish capitals, all others don't.  With ``card``, a rule for one card holds for its rows
+    only.
+    """
+    keys = {f"_k{i}": F.col(name) for i, name in enumerate([*fields, *([card] if card else [])])}
+    texts = rows.select(*[c.alias(k) for k, c in keys.items()]).distinct()
+    one = F.col(f"_k{len(fields)}") if card else F.lit(None).cast("string")
+    value = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.trim(f"_k{i}").alias("value")) for i, f in enumerate(fields)]))
+    values = texts.select(*keys, one.alias("_card"), value.alias("_v")).select("*", "_v.field", "_v.value").where("value <> ''")
+    rules = rules.where(F.col("ledger") == ledger).select(
+        "id", F.col("card").alias("rule_card"), "pattern", "match_field", "match_type", "our_category")
+    same = (lambda c: F.col(c)) if ledger == "bank" else (lambda c: F.lower(c))
+    low, pattern = F.lower("value"), F.lower("pattern")
+    field = F.col("field") == F.col("match_field")
+    exact = values.join(rules.where("match_type = 'exact'"), field & (same("value") == same("pattern")))
+    part = F.when(F.col("match_type") == "contains", F.contains(low, pattern)).otherwise(F.startswith(low, pattern))
+    parts = values.join(rules.where("match_type IN ('contains', 'prefix')"), field & part)
+    found = exact.unionByName(parts)
+    if card:
+        found = found.where(F.col("rule_card").isNull() | (F.col("rule_card") == F.col("_card")))
+    first = found.groupBy(*keys).agg(F.min_by("our_category", "id").alias(out)).withColumnsRenamed({k: f"{k}_" for k in keys})
+    on = reduce(lambda a, b: a & b, [c.eqNullSafe(F.col(f"{k}_")) for k, c in keys.items()])
+    return rows.join(first, on, "left").drop(*[f"{k}_" for k in keys])

@@ -20,7 +20,7 @@ class TableStore:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path_cls(self.root).getFileSystem(conf)
 
-    def _versions(self, table: str) -> list[int]:
+    def _versions(self, table: str, finished: bool = True) -> list[int]:
         base = self._path_cls(f"{self.root}/{table}")
         if not self._fs.exists(base):
             return []
@@ -28,7 +28,7 @@ class TableStore:
         for status in self._fs.listStatus(base):
             name = status.getPath().getName()
             if name.startswith("v") and name[1:].isdigit():
-                if self._fs.exists(self._path_cls(f"{self.root}/{table}/{name}/_SUCCESS")):
+                if not finished or self._fs.exists(self._path_cls(f"{self.root}/{table}/{name}/_SUCCESS")):
                     out.append(int(name[1:]))
         return sorted(out)
 
@@ -51,8 +51,11 @@ class TableStore:
         return self.spark.read.parquet(self.path(table, version))
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version and return its path."""
-        version = (self.current_version(table) or 0) + 1
+        """Write ``df`` as the next version and return its path.
+
+        A number that a broken write has left behind is not used again.
+        """
+        version = max(self._versions(table, finished=False), default=0) + 1
         target = self.path(table, version)
         writer = df.write.mode("errorifexists")
         if partition_by:

@@ -45,8 +45,8 @@ def testable(designs: DataFrame, ad_products: DataFrame, catalogue: DataFrame, c
 
 
 def hidden(designs: DataFrame, ad_products: DataFrame, catalogue: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Designs with spend under 5 that show orders or carts."""
-    d = designs.filter((F.col("catalogue_spend") < 5) & ((F.col("shopify_orders") > 0) | (F.col("ga4_atc") > 0)))
+    """Designs with too little spend to judge, but some, that show orders or carts."""
+    d = designs.filter((F.col("spend_status") == "insufficient_data") & ((F.col("shopify_orders") > 0) | (F.col("ga4_atc") > 0)))
     action = (F.when((F.col("net_contribution") > 0) & (F.col("shopify_orders") > 0), "Promote Now")
               .when(F.col("shopify_orders") > 0, "Promote")
               .when(F.coalesce("atc_rate_pct", F.lit(0)) > 15, "Watch ATC").otherwise("Too Early"))

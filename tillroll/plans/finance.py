@@ -162,14 +162,14 @@ def pl_trends(pl: DataFrame, orders: DataFrame, email_rows: DataFrame, cfg: RunC
 
 
 def cash_reconciliation(pl: DataFrame, start=None) -> DataFrame:
-    """Monthly gap between P&L net cash and bank movement, banded, with
+    """Monthly gap between P&L net cash and bank movement, banded (not in a month without revenue), with
     cumulative profit and bank movement as shares of cumulative revenue.
     The running window spans months only, a handful of rows."""
     p = pl if start is None else pl.filter(F.col("month") >= F.lit(start))
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     gap_pct = F.abs(F.col("reconciliation_gap_pct"))
     band = (F.when(gap_pct > 20, "investigate").when(gap_pct > 10, "review").when(gap_pct > 5, "watch")
-            .otherwise("ok"))
+            .when(gap_pct.isNotNull(), "ok"))
     cum_rev = F.sum("gross_revenue").over(w)
     return p.select(
         "month", "gross_revenue", "net_cash", "bank_net_movement", "reconciliation_gap", "reconciliation_gap_pct",

@@ -168,8 +168,10 @@ def product_performance(sales: DataFrame, catalogue: DataFrame, cfg: RunConfig)
     recent = F.try_divide(dec("u7"), F.lit(7))
     overall = F.try_divide(dec("u90"), F.least(days_live, F.lit(90)).cast("decimal(10,0)"))
     u30 = F.col("u30")
-    momentum = (F.when((u30 >= 5) & (recent > overall * 1.5), "accelerating")
-                .when((u30 >= 5) & (recent >= overall * 0.8), "steady")
+    # u7 / 7 against 1.5 and 0.8 times u90 / days, in whole numbers so that exact ties hold.
+    days = F.nullif(F.least(days_live, F.lit(90)), F.lit(0))
+    momentum = (F.when((u30 >= 5) & (2 * days * F.col("u7") > 21 * F.col("u90")), "accelerating")
+                .when((u30 >= 5) & (5 * days * F.col("u7") >= 28 * F.col("u90")), "steady")
                 .when(u30 >= 5, "declining")
                 .when((F.col("u30_prior") == 0) & (u30 >= 3), "new_entry").otherwise("early"))
     return j.select(

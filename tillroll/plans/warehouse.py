@@ -93,7 +93,7 @@ class Warehouse:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        batch = catalogue_plan.sync(self.raw("catalogue_variants"), self.cfg.extra.get("catalogue_run_ok", True))
+        batch = catalogue_plan.sync(self.raw("catalogue_variants"), self.cfg.catalogue_run_ok)
         current = self.stored.get("product_catalogue")
         return self.keep("catalogue", batch if current is None else catalogue_plan.merge(current, batch))
 
