@@ -40,7 +40,7 @@ def character_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(SYMBOLS**3, np.int64)
         for batch in batches:
-            for part in by_bytes(batch, most=4 << 20):
+            for part in by_bytes(batch, most=1 << 20):
                 content, offsets = bytes_and_offsets(part.column("text"))
                 s = np.zeros(len(content) + len(offsets) + 2, np.int64)  # with a gap between texts
                 s[np.arange(len(content)) + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) + 2] = SYMBOL[content]

@@ -81,7 +81,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """doc_id and fingerprint (a bigint) of each row; a text without words, or a missing one, has zero."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch, most=4 << 20):
+            for part in by_bytes(batch, most=1 << 20):
                 prints = majority_bits(*shingle_hashes(*bytes_and_offsets(part.column("text")), shingle_words))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 

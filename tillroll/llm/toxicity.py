@@ -30,7 +30,8 @@ BEGINNINGS = (4, 5, 6, 8)
 # Documents of average toxicity that are added to each entry's own.
 PRIOR = 4.0
 STRONGEST = 3
-GROUP = 4 << 20
+# Bytes of text at a time; its array operations take up many times as much.
+GROUP = 1 << 20
 
 
 def lowered(content: np.ndarray) -> np.ndarray:
@@ -144,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> ToxicityM
                 toxic = part.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
                 once = np.unique((text[:, None] * cells + entries).ravel())
                 for kind in (0, 1):
-                    n[kind, :cells] += np.bincount(once[toxic[once // cells] == kind] % cells, minlength=cells).astype(np.int32)
+                    np.add.at(n[kind], once[toxic[once // cells] == kind] % cells, 1)
                     n[kind, cells] += int((toxic == kind).sum())
         found = np.flatnonzero(n.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n[1, found]), pa.array(n[0, found])], ["entry", "toxic", "clean"])
