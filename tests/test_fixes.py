@@ -5,10 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillroll import RunConfig
+from tillroll import RunConfig, jobs
 from tillroll.operators.rules import categorize
 from tillroll.operators.store import TableStore
-from tillroll.plans import finance
+from tillroll.plans import finance, marketing
 
 RULES = "id int, ledger string, card string, pattern string, match_field string, match_type string, our_category string"
 
@@ -44,3 +44,29 @@ def test_month_without_revenue_has_no_band(spark):
     pl = spark.createDataFrame([("2025-01-01", Decimal(0), Decimal(-5), Decimal(9), Decimal(14), None), ("2025-02-01", Decimal(100), Decimal(5), Decimal(6), Decimal(1), Decimal(1))],
                                f"month string, gross_revenue {money}, net_cash {money}, bank_net_movement {money}, reconciliation_gap {money}, reconciliation_gap_pct {money}")
     assert [r.band for r in finance.cash_reconciliation(pl).orderBy("month").collect()] == [None, "ok"]
+
+
+def test_second_night_changes_nothing_and_keeps_locked_orders(spark, data_dir, tmp_path):
+    landed, tables = f"{data_dir}/sf0.001", str(tmp_path)
+    first = jobs.nightly_run(spark, landed, tables)
+    fees = ["shopify_fee_gbp", "paypal_fee_amount", "klarna_fee_gbp", "total_payment_fees", "cogs_gbp", "is_new_customer", "fee_source", "cogs_status"]
+    again = jobs.nightly_run(spark, landed, tables)
+    assert first.count() == again.count() > 0
+    assert first.select("order_id", *fees).exceptAll(again.select("order_id", *fees)).isEmpty()
+
+    one = first.where("fee_source = 'settled'").agg(F.min("order_id")).first()[0]
+    mine = F.col("order_id") == one
+    TableStore(spark, tables).write("orders", again.withColumns({
+        "override_flag": mine | F.coalesce("override_flag", F.lit(False)),
+        "shopify_fee_gbp": F.when(mine, F.lit(Decimal("1.2300"))).otherwise(F.col("shopify_fee_gbp")).cast("decimal(18,4)")}))
+    kept = jobs.nightly_run(spark, landed, tables).where(mine).first()
+    assert kept.shopify_fee_gbp == Decimal("1.2300") and kept.override_flag
+
+
+def test_brand_without_scheduled_campaigns_loses_its_old_ones(spark):
+    stored = "campaign_id string, brand_id string, name string, status string, scheduled_at timestamp"
+    current = spark.createDataFrame([("1", "a", "x", "scheduled", None), ("2", "b", "y", "scheduled", None), ("3", "c", "z", "scheduled", None)], stored)
+    snapshot = spark.createDataFrame([("4", "a", "new", "scheduled", None)], stored)
+    landed = spark.createDataFrame([("campaign", "a"), ("campaign", "b"), ("flow", "c")], "record_kind string, brand_id string")
+    got = marketing.sync_scheduled(current, snapshot, landed=landed)
+    assert sorted(r.campaign_id for r in got.collect()) == ["3", "4"]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
+from tillroll.operators.store import TableStore
 from tillroll.plans import alerts, fulfilment, health, ledger, marketing, merchandising
 from tillroll.plans import finance
 from tillroll.plans import orders as orders_plan
@@ -26,7 +27,7 @@ from tillroll.sources.landed import Landed
 
 
 def data_clock(spark: SparkSession, root: str) -> datetime:
-    """Creation time of the newest landed order (a footer-statistics read)."""
+    """Creation time of the newest landed order (one pass over that column)."""
     value = Landed(spark, root).table("shop_orders").agg(F.max("created_at")).first()[0]
     if value is None:
         return datetime.now(timezone.utc)
@@ -53,6 +54,22 @@ def warehouse(spark: SparkSession, root: str, cfg: RunConfig | None = None, fres
     return _WAREHOUSES[key]
 
 
+def nightly_run(spark: SparkSession, root: str, tables: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Brings the tables kept in folder ``tables`` up to date with the landed rows, and returns the orders.
+
+    Orders, line items, transactions, catalogue and fulfilments start from their stored versions, so locks and
+    known values hold.  All are computed before the first is stored: a failed step leaves the old versions current.
+    """
+    store = TableStore(spark, tables)
+    names = {"orders": "orders", "line_items": "line_items", "order_transactions": "order_transactions",
+             "product_catalogue": "catalogue", "fulfilments": "fulfilments"}
+    w = Warehouse(spark, root, cfg or default_config(spark, root), {n: store.read(n) for n in names if store.exists(n)})
+    ready = {name: getattr(w, part) for name, part in names.items()}
+    for name, rows in ready.items():
+        store.write(name, rows)
+    return store.read("orders")
+
+
 # --- shared derived inputs (cached per warehouse) ------------------------------------
 
 def _rules(w: Warehouse) -> DataFrame:
@@ -473,7 +490,7 @@ def scheduled_campaigns_sync(spark, root, cfg=None, current: DataFrame | None =
     snap = _scheduled(w)
     if current is None:
         return snap
-    return marketing.sync_scheduled(current, snap, w.cfg.brand)
+    return marketing.sync_scheduled(current, snap, w.cfg.brand, w.raw("email_daily"))
 
 
 def page_audits_ingest(spark, root, cfg=None):

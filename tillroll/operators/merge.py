@@ -89,13 +89,14 @@ def sync_snapshot(target: DataFrame, snapshot: DataFrame, keys: list[str], scope
     return outside.unionByName(inside)
 
 
-def sync_snapshot_within(target: DataFrame, snapshot: DataFrame, keys: list[str], scope: list[str]) -> DataFrame:
-    """``sync_snapshot`` for every scope the snapshot covers at once: a scope
-    value (such as a brand) present in the snapshot makes its target rows equal
-    to the snapshot's; scopes the snapshot lacks are untouched.  Two keyed
+def sync_snapshot_within(target: DataFrame, snapshot: DataFrame, keys: list[str], scope: list[str],
+                         covered: DataFrame | None = None) -> DataFrame:
+    """``sync_snapshot`` for several scopes at once: a scope value (such as a
+    brand) in ``covered`` (default: the snapshot) makes its target rows equal
+    to the snapshot's, also where it has none; other scopes are untouched.  Two keyed
     joins, no loop over scope values on the driver."""
     merged = upsert(target, snapshot, keys)
-    covered = snapshot.select(*scope).distinct().withColumn("_covered", F.lit(True))
+    covered = (snapshot if covered is None else covered).select(*scope).distinct().withColumn("_covered", F.lit(True))
     present = snapshot.select(*keys).distinct().withColumn("_present", F.lit(True))
     joined = merged.join(covered, on=scope, how="left").join(present, on=keys, how="left")
     kept = joined.filter(F.col("_covered").isNull() | F.col("_present").isNotNull())

@@ -276,13 +276,15 @@ def scheduled_snapshot(raw: DataFrame, brand: str | None) -> DataFrame:
         F.lower("status").alias("status"), F.col("send_time").alias("scheduled_at"))
 
 
-def sync_scheduled(current: DataFrame, snapshot: DataFrame, brand: str | None = None) -> DataFrame:
-    """Stored scheduled campaigns made equal to the snapshot: for one brand,
-    or for every brand the snapshot holds."""
+def sync_scheduled(current: DataFrame, snapshot: DataFrame, brand: str | None = None,
+                   landed: DataFrame | None = None) -> DataFrame:
+    """Stored scheduled campaigns made equal to the snapshot: for one brand, or for every brand with
+    ``landed`` campaign rows (default: every brand the snapshot holds)."""
     keys = ["campaign_id", "brand_id"]
     if brand is not None:
         return sync_snapshot(current, snapshot.filter(F.col("brand_id") == brand), keys, F.col("brand_id") == brand)
-    return sync_snapshot_within(current, snapshot, keys, ["brand_id"])
+    campaigns = None if landed is None else landed.filter(F.col("record_kind") == "campaign")
+    return sync_snapshot_within(current, snapshot, keys, ["brand_id"], campaigns)
 
 
 # --- page speed ----------------------------------------------------------------------

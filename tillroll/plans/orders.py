@@ -327,16 +327,17 @@ def new_customer_flags(orders: DataFrame) -> DataFrame:
     """Earliest order per (customer, brand) is new, others returning.
 
     The earliest (created_at, order_id) per customer is one ``min`` aggregate
-    (partial aggregation absorbs a hot customer), joined back by key.
+    (partial aggregation absorbs a hot customer), joined back by order, which is unique.
     Guests keep their stored flag; locked orders are ranked but not changed.
     """
     known = orders.filter(F.col("customer_id").isNotNull())
     first = known.groupBy("customer_id", "brand_id").agg(
-        F.min(F.struct("created_at", "order_id")).alias("_first"))
+        F.min(F.struct("created_at", "order_id")).alias("_first")).select(
+        F.col("_first.order_id").alias("order_id"), F.lit(True).alias("_is_first"))
     stored = F.col("is_new_customer") if "is_new_customer" in orders.columns else F.lit(None).cast("boolean")
     locked = F.coalesce(F.col("override_flag"), F.lit(False)) if "override_flag" in orders.columns else F.lit(False)
-    flagged = orders.join(first, on=["customer_id", "brand_id"], how="left")
-    computed = F.col("_first.order_id") == F.col("order_id")
+    flagged = orders.join(first, "order_id", "left")
+    computed = F.coalesce("_is_first", F.lit(False))
     return flagged.select(
         "order_id", "customer_id", "brand_id",
         F.when(F.col("customer_id").isNull() | locked, stored).otherwise(computed).alias("is_new_customer"))

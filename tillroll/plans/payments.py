@@ -38,6 +38,9 @@ def payouts(lines: DataFrame) -> DataFrame:
         by_type("refund", "amount").alias("refunds_gross"), by_type("adjustment", "amount").alias("adjustments_gross"))
 
 
+CARD_FEES = ["shopify_fee_gbp", "shopify_fee_pct", "fee_source"]
+
+
 def settle_card_fees(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """A payout charge line with a fee above 0 replaces the estimated fee
     (greatest line id when several); pct = fee / revenue x 100."""
@@ -55,6 +58,23 @@ def settle_card_fees(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(settled, "settled").when(F.col("shopify_fee_gbp").isNotNull(), "estimated").alias("fee_source"))
 
 
+def with_fees(orders: DataFrame, found: DataFrame) -> DataFrame:
+    """Orders with the fees ``found`` for them.  Locked orders keep all stored fees; others keep a stored
+    wallet or pay-later fee only where this run found none."""
+    locked = F.coalesce(F.col("o.override_flag"), F.lit(False))
+
+    def fee(c: str) -> Column:
+        new = F.col(f"f.{c}")
+        if c in orders.columns:
+            old = F.col(f"o.{c}")
+            new = F.when(locked, old).otherwise(new if c in CARD_FEES else F.coalesce(new, old))
+        return new.cast(found.schema[c].dataType).alias(c)
+
+    fees = [c for c in found.columns if c != "order_id"]
+    return orders.alias("o").join(found.alias("f"), "order_id", "left").select(
+        "order_id", *[F.col(f"o.{c}") for c in orders.columns if c not in found.columns], *map(fee, fees))
+
+
 # --- wallet -----------------------------------------------------------------
 
 def paypal(raw: DataFrame) -> DataFrame:

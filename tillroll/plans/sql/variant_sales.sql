@@ -8,7 +8,7 @@ WITH o AS (
   WHERE o.financial_status IS NULL OR o.financial_status NOT IN ('refunded', 'voided')
 ), j AS (
   SELECT l.*, o.order_created_at, o.financial_status, o.subtotal_gbp, o.shipping_country_code,
-    c.product_handle, c.product_title AS cat_title, c.product_type, c.product_created_at, c.active,
+    c.product_handle, c.product_type, c.product_created_at, c.active,
     CAST(CAST(l.line_total_gbp AS DECIMAL(38,8)) * o.cogs_gbp * 100000000 AS HUGEINT) AS n,
     CAST(CAST(o.subtotal_gbp AS DECIMAL(38,8)) * 100000000 AS HUGEINT) AS d
   FROM line_items_ingest l JOIN o USING (order_id)
@@ -21,7 +21,7 @@ WITH o AS (
   FROM j
 )
 SELECT line_item_id, order_id, brand_id, order_created_at, financial_status, product_id, variant_id,
-  product_handle, cat_title AS product_title, variant_title, product_type, product_created_at,
+  product_handle, product_title, variant_title, product_type, product_created_at,
   active AS variant_active, quantity, unit_price_gbp, line_total_gbp, CAST(cogs AS DECIMAL(18,4)) AS line_cogs_gbp,
   CAST(line_total_gbp - coalesce(cogs, 0) AS DECIMAL(18,4)) AS line_gross_profit_gbp, shipping_country_code
 FROM k

@@ -131,16 +131,7 @@ class Warehouse:
         card = payments_plan.settle_card_fees(o, self.payout_lines)
         pp = payments_plan.paypal_fees(o, self.paypal, self.order_transactions)
         kl = payments_plan.klarna_fees(o, self.klarna, self.order_transactions)
-        replaced = ["shopify_fee_gbp", "shopify_fee_pct", "fee_source", "paypal_transaction_id",
-                    "paypal_fee_amount", "paypal_settle_amount"]
-        base = o.drop(*replaced)
-        out = base.join(card, "order_id", "left").join(pp, "order_id", "left")
-        # Pay-later fee: linked orders take the allocation, others keep the stored value.
-        out = (out.withColumnRenamed("klarna_fee_gbp", "_stored_klarna")
-               .join(kl, "order_id", "left")
-               .withColumn("klarna_fee_gbp", F.coalesce("klarna_fee_gbp", "_stored_klarna").cast(MONEY))
-               .drop("_stored_klarna"))
-        return out
+        return payments_plan.with_fees(o, card.join(pp, "order_id", "left").join(kl, "order_id", "left"))
 
     @cached_property
     def orders(self) -> DataFrame:
