@@ -28,10 +28,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, and those without an id."""
-    found = simhash.near_duplicates(docs)
-    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(stored(others, "near-duplicates"), F.col("doc_id") == F.col("_other"), "left_anti")
+    """One document of each group of near duplicates: the one with the smallest id.  Of repeated rows one stays."""
+    found = simhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.col("chosen").alias("_chosen"))
+    others = stored(found.agg(F.count("*").alias("_n")).where("NOT _chosen OR _n > 1"), "near-duplicates")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy"))
+    repeated = docs.join(others.where("_chosen"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, same, "left_anti").unionByName(repeated)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

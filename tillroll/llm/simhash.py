@@ -78,15 +78,16 @@ def majority_bits(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a bigint) of each row; a text without words, or a missing one, has zero."""
+    """doc_id, copy (a hash of the text) and fingerprint (a bigint) of each row; without words it is zero."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, most=1 << 20):
                 prints = majority_bits(*shingle_hashes(*bytes_and_offsets(part.column("text")), shingle_words))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("copy"), pa.array(prints.view(np.int64))],
+                                                      ["doc_id", "copy", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {kind}, fingerprint bigint")
+    return map_arrow(docs.select("doc_id", F.xxhash64("text").alias("copy"), "text"), run, f"doc_id {kind}, copy bigint, fingerprint bigint")
 
 
 def _distance(a: Column, b: Column | int, mask: int = -1) -> Column:
@@ -102,15 +103,15 @@ def _packed(numbers: list[Column], bits: int) -> Column:
 
 
 def pivot_table(classes: DataFrame, max_bits: int) -> DataFrame:
-    """A row for each class and choice of segments: key, fingerprint, first and ``far``, its distances to 8 pivots."""
+    """A row for each class and choice of segments: key, fingerprint and ``far``, its distances to 8 pivots."""
     edges = [64 * i // (2 * max_bits) for i in range(2 * max_bits + 1)]
     masks = [((1 << b) - (1 << a) + (1 << 63)) % (1 << 64) - (1 << 63) for a, b in zip(edges, edges[1:])]
     own = F.col("fingerprint")
     near = [_packed([_distance(own, p, m) for p in PIVOTS[:12]], 5) for m in masks]
     far = _packed([_distance(own, p) for p in PIVOTS[:8]], 7)
-    parts = classes.select("fingerprint", "first", far.alias("far"), *[x.alias(f"near{i}") for i, x in enumerate(near)])
+    parts = classes.select("fingerprint", far.alias("far"), *[x.alias(f"near{i}") for i, x in enumerate(near)])
     keys = [F.xxhash64(F.lit(n), *[f"near{i}" for i in chosen]) for n, chosen in enumerate(itertools.combinations(range(2 * max_bits), max_bits))]
-    return parts.select(F.explode(F.array(*keys)).alias("key"), "fingerprint", "first", "far")
+    return parts.select(F.explode(F.array(*keys)).alias("key"), "fingerprint", "far")
 
 
 def _flipped(df: DataFrame, times: int) -> DataFrame:
@@ -123,36 +124,39 @@ def _flipped(df: DataFrame, times: int) -> DataFrame:
 
 
 def links(classes: DataFrame, max_bits: int = MAX_BITS, bucket: int = BUCKET) -> DataFrame:
-    """Links (a, b) between the first documents of classes, which connect all that differ in ``max_bits`` at most."""
+    """Links (a, b) between distinct fingerprints, which connect all that differ in ``max_bits`` at most."""
     rows = stored(pivot_table(classes, max_bits), "pivots")
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     rows = rows.join(shared, "key")
-    one, two = (rows.where(F.col("n") <= bucket).select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("fingerprint", "first", "far")]) for x in "ab")
+    one, two = (rows.where(F.col("n") <= bucket).select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("fingerprint", "far")]) for x in "ab")
     apart = F.greatest(*[F.abs(F.shiftright("far_a", 7 * i).bitwiseAND(127) - F.shiftright("far_b", 7 * i).bitwiseAND(127)) for i in range(8)])
     pairs = one.join(two, "key").where(F.col("fingerprint_a") < F.col("fingerprint_b")).where(apart <= max_bits).where(
-        _distance(F.col("fingerprint_a"), F.col("fingerprint_b")) <= max_bits).select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
+        _distance(F.col("fingerprint_a"), F.col("fingerprint_b")) <= max_bits).select(F.col("fingerprint_a").alias("a"), F.col("fingerprint_b").alias("b"))
     # x and y differ in b bits at most if and only if a spot is within b/2 of x and the rest of y.
-    crowded = rows.where(F.col("n") > bucket).select("fingerprint", "first").distinct()
-    hosts = _flipped(crowded, max_bits // 2).groupBy("spot").agg(F.min("first").alias("a"))
-    met = _flipped(crowded, max_bits - max_bits // 2).join(hosts, "spot").select("a", F.col("first").alias("b"))
+    crowded = rows.where(F.col("n") > bucket).select("fingerprint").distinct()
+    hosts = _flipped(crowded, max_bits // 2).groupBy("spot").agg(F.min("fingerprint").alias("a"))
+    met = _flipped(crowded, max_bits - max_bits // 2).join(hosts, "spot").select("a", F.col("fingerprint").alias("b"))
     return pairs.unionByName(met)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, fingerprint (a bigint) and component_id, the smallest doc_id that links lead to, for each row.
+    """doc_id, copy (a hash of the text), fingerprint (a bigint), component_id and chosen for each row.
 
-    Repeated rows link like any others.  Rows without an id belong to the class of their fingerprint,
-    and have no component_id if no row of that class has an id.  Other columns are ignored.
+    component_id is the smallest doc_id that links lead to; it is missing if no row of the component has an id.
+    ``chosen`` marks the row that stands for its component: the one with that id, and of several texts under it the
+    one with the smallest hash.  Repeated rows are marked alike.  Other columns are ignored.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "classes")
-    roots = components(links(classes.where("first IS NOT NULL"), max_bits))
-    named = classes.join(roots, F.col("first") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("root", "first").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "copy")
+    classes = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "classes")
+    roots = stored(components(links(classes, max_bits)), "roots")
+    joined = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    heads = joined.groupBy("root").agg(F.min("first").alias("head"))
+    return prints.join(joined.join(heads, "root").select("fingerprint", "head"), "fingerprint").select(
+        "doc_id", "copy", "fingerprint", F.col("head.doc_id").alias("component_id"), row.eqNullSafe(F.col("head")).alias("chosen"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of the table ``documents``, with fingerprints as 16 hexadecimal digits."""
     found = near_duplicates(table(spark, folder, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
