@@ -23,7 +23,7 @@ from tillroll.llm.shared import map_arrow, table
 # A cut follows one byte in 512 on average, and depends on the 8 bytes up to it.
 CHUNK_BITS, WINDOW = 9, 8
 # Pieces that a worker remembers; few, as it also holds the ids and decoded texts of a batch.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def rolling_cuts(content: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer, REMEMBERED)
         for batch in batches:
-            for part in by_bytes(batch, most=4 << 20):
+            for part in by_bytes(batch, most=1 << 20):
                 content, offsets = bytes_and_offsets(part.column("text"))
                 starts = chunk_starts(content, offsets) if bpe.splits else offsets[:-1][np.diff(offsets) > 0]
                 chunks = as_strings(content, starts).dictionary_encode()

@@ -6,9 +6,10 @@ import functools
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +50,13 @@ def _send_package(application: str) -> None:
 
 
 def map_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
-    """``df.mapInArrow``, after Spark has sent this package to the executors, which may not have it installed."""
+    """``df.mapInArrow``, after Spark has sent this package to the executors, which may not have it installed.
+
+    Spark keeps workers for later tasks, so each task gives back the memory that Arrow would hold for itself.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     _send_package(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
