@@ -2,7 +2,8 @@
 
 The disguise is a noisy channel.  Each character of a disguised word stands for itself or for what it can
 hide, which gives a lattice of readings; the Viterbi algorithm finds the one that is likeliest under a
-model of three characters, counted over the whole corpus.
+model of three characters, counted over the whole corpus.  Where all letters are apart, the lattice also has a
+word break after each.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ HIDES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g",
 # What a reading costs, as a negative logarithm: a sign for a letter, a sign that only parts letters, a letter
 # that only stretches the one before.
 LOOK_ALIKE, PARTING, STRETCHED = 0.5, 1.0, 1.0
-# Longer tokens are addresses, keys and the like, not disguised words.
-LONGEST = 40
+# Bytes of the longest words whose readings are remembered.
+REMEMBERED = 40
 
 # Symbols of the model: 0 is any gap between words, 1 to 26 a to z, 27 a byte of any other letter.
 SYMBOLS = 28
@@ -69,31 +70,62 @@ def _symbol(letter: str) -> int:
 def readings(word: str, i: int) -> list[tuple[str, float]]:
     """What the i-th character can stand for, with costs."""
     c = word[i]
+    again = [("", STRETCHED)] * (i > 0 and word[i - 1] == c)
     if c.isalpha():
-        return [(c, 0.0)] + [("", STRETCHED)] * (i > 0 and word[i - 1] == c)
-    return [(x, LOOK_ALIKE) for x in HIDES[c]] if c in HIDES else [("", PARTING)]
+        return [(c, 0.0)] + again
+    return [(x, LOOK_ALIKE) for x in HIDES[c]] + again if c in HIDES else [("", PARTING)]
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest reading of a word in lower case; equal costs go to the first in alphabetical order."""
-    paths = {(0, 0): (0.0, "")}
+def restore(word: str, model: np.ndarray | list, apart: bool = False) -> str:
+    """The likeliest reading of a word in lower case; of equal costs the first found holds.
+
+    With ``apart``, the characters may belong to several words, which the reading has spaces between.
+    """
+    # Each path is its cost and its letters as a linked list, so the work grows with the length alone.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for i in range(len(word)):
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        options = [(letter, extra, _symbol(letter) if letter else 0) for letter, extra in readings(word, i)]
         for (a, b), (cost, text) in paths.items():
-            for letter, extra in readings(word, i):
-                state, more = ((b, s := _symbol(letter)), float(model[a, b, s])) if letter else ((a, b), 0.0)
-                new = (cost + extra + more, text + letter)
-                if state not in reached or new < reached[state]:
-                    reached[state] = new
+            for letter, extra, s in options:
+                state, new = ((b, s), cost + extra + float(model[a][b][s])) if letter else ((a, b), cost + extra)
+                if state not in reached or new < reached[state][0]:
+                    reached[state] = new, (text, letter) if letter else text
+        if apart and i + 1 < len(word):
+            for (a, b), (cost, text) in list(reached.items()):
+                new = cost + float(model[a][b][0])
+                if b and ((b, 0) not in reached or new < reached[b, 0][0]):
+                    reached[b, 0] = new, (text, " ")
         paths = reached
-    return min(((cost + float(model[a, b, 0]), text) for (a, b), (cost, text) in paths.items()), default=(math.inf, ""))[1]
+    text = min((cost + float(model[a][b][0]) * (b > 0), k, text) for k, ((a, b), (cost, text)) in enumerate(paths.items()))[2]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Restorer:
-    """Finds disguised words in a batch of texts in lower case, and restores them."""
-
-    def __init__(self, model: np.ndarray):
-        self.restore = functools.lru_cache(maxsize=50_000)(lambda word: restore(word, model))
+    """Finds disguised words in a batch of texts in lower case, and restores them.
+
+    Word breaks between spaced letters are a guess.  With ``anywhere``, what begins at each such letter is given too,
+    so that known words can be found there by their beginnings.
+    """
+
+    def __init__(self, model: np.ndarray, anywhere: bool = False):
+        self.anywhere = anywhere
+        self.model = model.tolist()
+        self.remembered = functools.lru_cache(maxsize=50_000)(self.read)
+
+    def read(self, word: str, apart: bool) -> list[str]:
+        """All words that a disguised one may be, in alphabetical order."""
+        found = [restore(t, self.model, apart) for t in [word.strip(".,;:!?\"'()")]]
+        words = {w for text in found for w in text.split()}
+        if apart and self.anywhere:
+            for text in found:
+                letters = text.replace(" ", "")
+                words.update(letters[i:i + 8] for i in range(len(letters) - 3))
+        return sorted(words)
 
     def __call__(self, content: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
         """The restored words, and the number of the text that each is in."""
@@ -111,21 +143,20 @@ class Restorer:
         triple = np.zeros(len(content), bool)
         triple[2:] = letter[2:] & (content[2:] == content[1:-1]) & (content[2:] == content[:-2]) & (content[2:] < 0x80)
         runs, odd = np.add.reduceat(first, start, dtype=np.int64), np.add.reduceat(digit | triple, start, dtype=np.int64)
-        size = end - start
-        disguised = (runs > 0) & ((runs > 1) | (odd > 0)) & (size <= LONGEST)
-        words = [(int(start[i]), int(end[i])) for i in np.flatnonzero(disguised)]
-        # Three or more single letters or signs in a row, with one gap between them, are one word.
+        disguised = (runs > 0) & ((runs > 1) | (odd > 0)) & (end - start <= REMEMBERED)
+        words = [(int(start[i]), int(end[i]), False) for i in np.flatnonzero(disguised)]
+        # Three or more single letters or signs in a row, with any white space between them, are one word or several.
         text = np.searchsorted(offsets, start, "right") - 1
-        single = size == 1
+        single = np.add.reduceat(~gap & ((content & 0xC0) != 0x80), start, dtype=np.int64) == 1
         joined = np.zeros(len(start), bool)
-        joined[1:] = single[1:] & single[:-1] & (start[1:] == end[:-1] + 1) & (text[1:] == text[:-1])
+        joined[1:] = single[1:] & single[:-1] & (text[1:] == text[:-1])
         heads = np.flatnonzero(single & ~joined)
-        tails = np.append(heads[1:], len(start))
-        for h, t in zip(heads[np.minimum(heads + 2, len(start) - 1) < tails], tails[np.minimum(heads + 2, len(start) - 1) < tails]):
-            last = h
-            while last + 1 < t and joined[last + 1]:
-                last += 1
-            if last - h >= 2 and end[last] - start[h] <= 2 * LONGEST:
-                words.append((int(start[h]), int(end[last])))
-        out = [self.restore(content[a:b].tobytes().decode("utf-8", "replace").replace(" ", "").strip(".,;:!?\"'()")) for a, b in words]
-        return out, np.searchsorted(offsets, [a for a, _ in words], "right") - 1
+        tails = np.flatnonzero(single & ~np.append(joined[1:], False))
+        words += [(int(start[h]), int(end[t]), True) for h, t in zip(heads, tails) if t - h >= 2 and end[t] - start[h] <= 2 * REMEMBERED]
+        out, places = [], []
+        for a, b, apart in words:
+            word = "".join(content[a:b].tobytes().decode("utf-8", "replace").split())
+            found = (self.remembered if len(word) <= REMEMBERED else self.read)(word, apart)
+            out += found
+            places += [a] * len(found)
+        return out, np.searchsorted(offsets, np.array(places, np.int64), "right") - 1

@@ -90,10 +90,14 @@ class ToxicityModel:
 
 
 def peaks(entries: np.ndarray, text: np.ndarray, n: int, strengths: np.ndarray) -> np.ndarray:
-    """The strongest entries of the ``STRONGEST`` strongest different words of each text, summed up; zero without any."""
-    strong = strengths[entries].max(axis=1, initial=0)
+    """The strongest entries of the ``STRONGEST`` strongest different words of each text, summed up; zero without any.
+
+    Words with the same strongest entry count once, as several readings of a disguised word have.
+    """
+    each = strengths[entries]
+    which, strong = each.argmax(axis=1), each.max(axis=1, initial=0)
     some = np.flatnonzero(strong > 0)
-    _, once = np.unique(text[some] << TABLE_BITS | entries[some, -1], return_index=True)
+    _, once = np.unique(text[some] << TABLE_BITS | entries[some, which[some]], return_index=True)
     some = some[once]
     some = some[np.lexsort((-strong[some], text[some]))]
     first = np.searchsorted(text[some], text[some], "left")
@@ -165,7 +169,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> ToxicityM
         # Each document is judged by what the others say, as an unknown one would be.
         others = [np.where(n[1, :cells] > 0, strength(n[1, :cells], np.maximum(n[0, :cells] - 1, 0), share), 0),
                   np.where(n[1, :cells] > 1, strength(np.maximum(n[1, :cells] - 1, 0), n[0, :cells], share), 0)]
-        restorer = Restorer(restorer_model)
+        restorer = Restorer(restorer_model, anywhere=True)
         for batch in batches:
             for part in by_bytes(batch, most=GROUP):
                 entries, text = batch_entries(part.column("text"), restorer)
@@ -179,7 +183,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> ToxicityM
 
 
 def _batch_scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    restorer, strengths = Restorer(model.characters), model.strengths.astype(np.float32)
+    restorer, strengths = Restorer(model.characters, anywhere=True), model.strengths.astype(np.float32)
     for batch in batches:
         for part in by_bytes(batch, most=GROUP):
             yield part, model.score(peaks(*batch_entries(part.column("text"), restorer), part.num_rows, strengths))
