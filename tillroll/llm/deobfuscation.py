@@ -143,7 +143,7 @@ class Restorer:
         triple = np.zeros(len(content), bool)
         triple[2:] = letter[2:] & (content[2:] == content[1:-1]) & (content[2:] == content[:-2]) & (content[2:] < 0x80)
         runs, odd = np.add.reduceat(first, start, dtype=np.int64), np.add.reduceat(digit | triple, start, dtype=np.int64)
-        disguised = (runs > 0) & ((runs > 1) | (odd > 0)) & (end - start <= REMEMBERED)
+        disguised = (runs > 0) & ((runs > 1) | (odd > 0))
         words = [(int(start[i]), int(end[i]), False) for i in np.flatnonzero(disguised)]
         # Three or more single letters or signs in a row, with any white space between them, are one word or several.
         text = np.searchsorted(offsets, start, "right") - 1
@@ -152,7 +152,7 @@ class Restorer:
         joined[1:] = single[1:] & single[:-1] & (text[1:] == text[:-1])
         heads = np.flatnonzero(single & ~joined)
         tails = np.flatnonzero(single & ~np.append(joined[1:], False))
-        words += [(int(start[h]), int(end[t]), True) for h, t in zip(heads, tails) if t - h >= 2 and end[t] - start[h] <= 2 * REMEMBERED]
+        words += [(int(start[h]), int(end[t]), True) for h, t in zip(heads, tails) if t - h >= 2]
         out, places = [], []
         for a, b, apart in words:
             word = "".join(content[a:b].tobytes().decode("utf-8", "replace").split())
