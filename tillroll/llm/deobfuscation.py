@@ -28,12 +28,16 @@ HIDES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g",
 LOOK_ALIKE, PARTING, STRETCHED = 0.5, 1.0, 1.0
 # Bytes of the longest words whose readings are remembered.
 REMEMBERED = 40
+# Signs that may also be plain punctuation at the edge of a word.
+PUNCTUATION = ".,;:!?\"'()|+"
 
 # Symbols of the model: 0 is any gap between words, 1 to 26 a to z, 27 a byte of any other letter.
 SYMBOLS = 28
 SYMBOL = np.zeros(256, np.int64)
 SYMBOL[np.arange(97, 123)] = SYMBOL[np.arange(65, 91)] = np.arange(1, 27)
 SYMBOL[128:] = 27
+SIGN = np.zeros(256, bool)
+SIGN[[ord(c) for c in HIDES]] = True
 
 
 def character_counts(docs: DataFrame) -> DataFrame:
@@ -105,6 +109,12 @@ def restore(word: str, model: np.ndarray | list, apart: bool = False) -> str:
     return "".join(reversed(letters))
 
 
+def trimmed(word: str) -> set[str]:
+    """The word with and without the punctuation at either edge, which may be part of the disguise."""
+    left, right = word.lstrip(PUNCTUATION), word.rstrip(PUNCTUATION)
+    return {word, left, right, left.rstrip(PUNCTUATION)} - {""}
+
+
 class Restorer:
     """Finds disguised words in a batch of texts in lower case, and restores them.
 
@@ -119,7 +129,7 @@ class Restorer:
 
     def read(self, word: str, apart: bool) -> list[str]:
         """All words that a disguised one may be, in alphabetical order."""
-        found = [restore(t, self.model, apart) for t in [word.strip(".,;:!?\"'()")]]
+        found = [restore(t, self.model, apart) for t in trimmed(word)]
         words = {w for text in found for w in text.split()}
         if apart and self.anywhere:
             for text in found:
@@ -139,10 +149,9 @@ class Restorer:
         letter = SYMBOL[content] > 0
         first = letter.copy()
         first[1:] &= ~letter[:-1] | edge[1:-1]
-        digit = ((content >= 0x30) & (content <= 0x39)) | (content == 0x40) | (content == 0x24)
         triple = np.zeros(len(content), bool)
         triple[2:] = letter[2:] & (content[2:] == content[1:-1]) & (content[2:] == content[:-2]) & (content[2:] < 0x80)
-        runs, odd = np.add.reduceat(first, start, dtype=np.int64), np.add.reduceat(digit | triple, start, dtype=np.int64)
+        runs, odd = np.add.reduceat(first, start, dtype=np.int64), np.add.reduceat(SIGN[content] | triple, start, dtype=np.int64)
         disguised = (runs > 0) & ((runs > 1) | (odd > 0))
         words = [(int(start[i]), int(end[i]), False) for i in np.flatnonzero(disguised)]
         # Three or more single letters or signs in a row, with any white space between them, are one word or several.
