@@ -31,7 +31,7 @@ def test_broken_write_does_not_block_the_next(spark, tmp_path):
     (tmp_path / "t" / "v000002").mkdir()
     assert store.read("t").count() == 1
     store.write("t", spark.range(3))
-    assert store.read("t").count() == 3 and store.current_version("t") == 3
+    assert store.read("t").count() == 3 and store.contents()[1] == {"t": ["v000003"]}
 
 
 def test_runs_with_errors_are_another_configuration():

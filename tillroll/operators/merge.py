@@ -119,3 +119,24 @@ def sweep_inactive(catalogue: DataFrame, seen_since: Column, run_ok: bool, flag:
     if not run_ok:
         return catalogue
     return catalogue.withColumn(flag, F.col(flag) & seen_since)
+
+
+def compare_versions(before: DataFrame, after: DataFrame, landed: DataFrame, keys: list[str], columns: list[str],
+                     lock: str | None = None) -> DataFrame:
+    """What a merge did to a table, as one row of counts.
+
+    ``landed`` holds the keys that the merge brought, ``columns`` those columns whose change counts, and ``lock`` names the
+    flag under which ``before`` keeps a row.  rows_before, inserted, changed, locked (brought again, but kept by its lock),
+    unchanged and rows_after; a key counts once in one of the four in between.
+    """
+    held = F.coalesce(F.col(lock), F.lit(False)) if lock else F.lit(False)
+    old = before.select(*keys, F.struct(*columns).alias("_old"), held.alias("_held"))
+    new = after.select(*keys, F.struct(*columns).alias("_new"))
+    brought = landed.select(*keys).distinct().withColumn("_brought", F.lit(True))
+    rows = new.join(old, keys, "full").join(brought, keys, "left")
+    stored, there = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    locked = stored & F.coalesce("_held", F.lit(False)) & F.coalesce("_brought", F.lit(False))
+    differs = ~F.col("_old").eqNullSafe(F.col("_new"))
+    return rows.agg(
+        F.count_if(stored).alias("rows_before"), F.count_if(~stored).alias("inserted"), F.count_if(stored & ~locked & differs).alias("changed"),
+        F.count_if(locked).alias("locked"), F.count_if(stored & ~locked & ~differs).alias("unchanged"), F.count_if(there).alias("rows_after"))
