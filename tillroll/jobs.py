@@ -11,18 +11,18 @@ to run an incremental window.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
 from tillroll.operators.store import TableStore
-from tillroll.plans import alerts, fulfilment, health, ledger, marketing, merchandising
-from tillroll.plans import finance
+from tillroll.plans import accounting, alerts, finance, fulfilment, health, integrity, ledger, marketing, merchandising
 from tillroll.plans import orders as orders_plan
-from tillroll.plans import payments
+from tillroll.plans import payments, refresh, returns
 from tillroll.plans.warehouse import Warehouse
+from tillroll.sources import sheets
 from tillroll.sources.landed import Landed
 
 
@@ -54,22 +54,57 @@ def warehouse(spark: SparkSession, root: str, cfg: RunConfig | None = None, fres
     return _WAREHOUSES[key]
 
 
+# The tables that a nightly run keeps, and how each follows from its stored version and what landed.
+STORED = {
+    "orders": lambda w: w.orders,
+    "line_items": lambda w: w.line_items,
+    "order_transactions": lambda w: w.order_transactions,
+    "customers": lambda w: w.customers,
+    "product_catalogue": lambda w: w.catalogue,
+    "fulfilments": lambda w: w.fulfilments,
+    "payout_lines": lambda w: w.payout_lines,
+    "payouts": lambda w: w.payouts,
+    "paypal_transactions": lambda w: w.paypal,
+    "klarna_transactions": lambda w: w.klarna,
+    "klarna_payouts": lambda w: payments.klarna_payouts(w.klarna),
+    "returns": lambda w: w.returns,
+    "bank_ledger": lambda w: _bank(w),
+    "card_ledger": lambda w: _card(w),
+    "quarantine": lambda w: _violations(w),
+}
+
+
 def nightly_run(spark: SparkSession, root: str, tables: str, cfg: RunConfig | None = None) -> DataFrame:
     """Brings the tables kept in folder ``tables`` up to date with the landed rows, and returns the orders.
 
-    Orders, line items, transactions, catalogue and fulfilments start from their stored versions, so locks and
-    known values hold.  All are computed before the first is stored: a failed step leaves the old versions current.
+    Every table starts from its stored version, so locks, manual categories and known values survive.  All change in
+    one step: a run that fails leaves all as they were.  Statement files are logged in ``statement_imports`` and never loaded twice.
     """
     store = TableStore(spark, tables)
-    names = {"orders": "orders", "line_items": "line_items", "order_transactions": "order_transactions",
-             "product_catalogue": "catalogue", "fulfilments": "fulfilments"}
+    names = [*STORED, "statement_imports"]
     w = Warehouse(spark, root, cfg or default_config(spark, root), {n: store.read(n) for n in names if store.exists(n)})
-    ready = {name: getattr(w, part) for name, part in names.items()}
-    for name, rows in ready.items():
-        store.write(name, rows)
+    with store.step() as step:
+        for name, build in STORED.items():
+            step.replace(name, build(w))
+        lines = w.raw("card_statement_lines")
+        step.append("statement_imports", ledger.statement_imports(lines, w.stored.get("statement_imports"), w.stored.get("card_ledger")))
+    merchandising.record_tag_run(store, *_tag_run(w))
     return store.read("orders")
 
 
+def warehouse_refresh(spark: SparkSession, root: str, cfg: RunConfig | None = None, tables: str | None = None) -> DataFrame:
+    """Loads all but the last days into stored tables, locks what the hand-made mapping names, then refreshes them with
+    the last days' landings; returns what this refresh changed in each table."""
+    w = warehouse(spark, root, cfg)
+    store = TableStore(spark, tables or _run_folder(spark, "warehouse_refresh"))
+    start = w.cfg.as_of - w.cfg.lookback
+    window = w.cfg.with_(full_history=False, since=datetime(1970, 1, 1, tzinfo=timezone.utc), until=start - timedelta(microseconds=1))
+    landed = w.raw("shop_orders"), w.raw("fulfilment_orders")
+    refresh.refresh(store, *landed, window)
+    refresh.lock_by_hand(store, sheets.cogs_mapping(w.raw("hand_sheets")), w.cfg)
+    return refresh.refresh(store, *landed, window.with_(since=start, until=w.cfg.as_of))
+
+
 # --- shared derived inputs (cached per warehouse) ------------------------------------
 
 def _rules(w: Warehouse) -> DataFrame:
@@ -81,7 +116,7 @@ def _bank(w: Warehouse) -> DataFrame:
 
 
 def _card(w: Warehouse) -> DataFrame:
-    return ledger.card_ledger(w.raw("card_statement_lines"), _rules(w), w.stored.get("card_ledger"))
+    return ledger.card_ledger(w.raw("card_statement_lines"), _rules(w), w.stored.get("card_ledger"), w.stored.get("statement_imports"))
 
 
 def _ads(w: Warehouse) -> DataFrame:
@@ -137,10 +172,7 @@ def order_transactions_ingest(spark, root, cfg=None):
 
 
 def customers_sync(spark, root, cfg=None):
-    w = warehouse(spark, root, cfg)
-    batch = orders_plan.customers(w.raw("shop_orders"))
-    current = w.stored.get("customers")
-    return batch if current is None else orders_plan.merge_customers(current, batch)
+    return warehouse(spark, root, cfg).customers
 
 
 def catalogue_sync(spark, root, cfg=None):
@@ -185,10 +217,7 @@ def reconciled_orders(spark, root, cfg=None):
 # --- fulfilment --------------------------------------------------------------------
 
 def fulfilment_ingest(spark, root, cfg=None):
-    return warehouse(spark, root, cfg).fulfilments.select(
-        "provider", "provider_order_id", "order_reference", "fulfilment_status", "cogs_gbp_incl_vat",
-        "products_price", "shipping_price", "vat_amount", "tracking_number", "carrier", "order_placed_at",
-        "dispatched_at", "delivered_at", "is_cancelled", "country_code")
+    return warehouse(spark, root, cfg).fulfilments.select(*fulfilment.COLUMNS)
 
 
 def cogs_reconciliation(spark, root, cfg=None):
@@ -196,6 +225,12 @@ def cogs_reconciliation(spark, root, cfg=None):
     return fulfilment.reconcile_cogs(w.orders_ingested, w.fulfilments, w.cfg)
 
 
+def manual_cogs_override(spark, root, cfg=None):
+    """What the hand-made COGS mapping does to each order that it names."""
+    w = warehouse(spark, root, cfg)
+    return fulfilment.apply_manual_cogs(w.orders, sheets.cogs_mapping(w.raw("hand_sheets")), w.fulfilments, w.cfg)
+
+
 def fulfilment_timings(spark, root, cfg=None):
     return fulfilment.timings(warehouse(spark, root, cfg).fulfilments)
 
@@ -275,6 +310,11 @@ def card_statement_ingest(spark, root, cfg=None):
         "transaction_type", "our_category", "needs_review", "source_file")
 
 
+def statement_import_log(spark, root, cfg=None):
+    """Which statement files were loaded or skipped, and what they brought."""
+    return ledger.statement_imports(warehouse(spark, root, cfg).raw("card_statement_lines"))
+
+
 def statement_line_fingerprint(spark, root, cfg=None):
     return ledger.fingerprints(warehouse(spark, root, cfg).raw("card_statement_lines")).select(
         "file_name", "card", "loaded_at", "line_no", "repeat_index", "transaction_hash")
@@ -320,8 +360,13 @@ def pl_monthly(spark, root, cfg=None):
 
 def pl_statement(spark, root, cfg=None):
     w = warehouse(spark, root, cfg)
-    lines, _ = finance.pl_statement(_pl(w), w.cfg)
-    return lines
+    return finance.pl_statement(_pl(w), w.cfg)
+
+
+def pl_current_month(spark, root, cfg=None):
+    """The current month's profit and loss as one wide row."""
+    w = warehouse(spark, root, cfg)
+    return finance.current_month(_pl(w), w.cfg)
 
 
 def pl_trends(spark, root, cfg=None):
@@ -389,9 +434,10 @@ def culling_report(spark, root, cfg=None):
     return merchandising.culling_report(_sales(w), w.catalogue, w.cfg)
 
 
-def best_seller_tag_diff(spark, root, cfg=None):
-    diff, _ = _tag_run(warehouse(spark, root, cfg))
-    return diff
+def best_seller_tag_diff(spark, root, cfg=None, tables: str | None = None):
+    """Runs the best-seller tagging, logs the run in folder ``tables`` (default: one of the session) and returns its effect."""
+    w = warehouse(spark, root, cfg)
+    return merchandising.record_tag_run(TableStore(spark, tables or w.tables), *_tag_run(w))
 
 
 def expired_discovery_products(spark, root, cfg=None):
@@ -501,6 +547,17 @@ def pagespeed_report(spark, root, cfg=None):
     return marketing.pagespeed_report(_audits(warehouse(spark, root, cfg)))
 
 
+def session_sheet_backfill(spark, root, cfg=None):
+    """The session history of the hand-kept sheet, up to the day of the report."""
+    w = warehouse(spark, root, cfg)
+    return sheets.session_history(w.raw("hand_sheets"), w.cfg.as_of.date())
+
+
+def session_sheet_rejects(spark, root, cfg=None):
+    w = warehouse(spark, root, cfg)
+    return sheets.session_rejects(w.raw("hand_sheets"), w.cfg.as_of.date())
+
+
 # --- health ------------------------------------------------------------------------
 
 def _health_daily(w: Warehouse) -> DataFrame:
@@ -528,6 +585,36 @@ def category_signals(spark, root, cfg=None):
     return health.category_signals(w.catalogue, _ads(w), _scheduled(w), w.cfg)
 
 
+def priority_tasks(spark, root, cfg=None):
+    """The team's active tasks, most urgent first."""
+    w = warehouse(spark, root, cfg)
+    tasks = w.raw("task_list").withColumn("due_date", F.try_to_date("due_date", "yyyy-MM-dd"))
+    return health.priority_tasks(tasks, health.pace_bonuses(w.catalogue, _ads(w), _email(w), _scheduled(w), w.cfg), w.cfg)
+
+
+def account_balances_flatten(spark, root, cfg=None):
+    return accounting.flatten_balances(warehouse(spark, root, cfg).raw("balance_reports"))
+
+
+# --- checks and returns --------------------------------------------------------------
+
+def _violations(w: Warehouse) -> DataFrame:
+    return integrity.violations(w.orders_ingested, w.line_items, w.order_transactions, w.payout_lines, w.fulfilments, w.returns, w.catalogue, w.customers)
+
+
+def integrity_violations(spark, root, cfg=None):
+    """Every record of the built tables that breaks a key or reference, also kept as the table ``quarantine``."""
+    w = warehouse(spark, root, cfg)
+    store = TableStore(spark, w.tables)
+    store.write("quarantine", _violations(w))
+    return store.read("quarantine")
+
+
+def return_costs(spark, root, cfg=None):
+    w = warehouse(spark, root, cfg)
+    return returns.return_costs(w.returns, w.orders_ingested, w.cfg)
+
+
 # --- alerts ------------------------------------------------------------------------
 
 def alert_unmatched(spark, root, cfg=None):
@@ -545,9 +632,9 @@ def alert_late(spark, root, cfg=None):
     return alerts.alert_late(w.fulfilment_status, w.cfg)
 
 
-def alert_unlogged_refunds(spark, root, cfg=None, returns: DataFrame | None = None):
+def alert_unlogged_refunds(spark, root, cfg=None):
     w = warehouse(spark, root, cfg)
-    return alerts.alert_unlogged_refunds(w.orders, returns, w.cfg)
+    return alerts.alert_unlogged_refunds(w.orders, w.returns, w.cfg)
 
 
 def alert_partially_paid(spark, root, cfg=None):
@@ -559,10 +646,16 @@ def alert_speed_regression(spark, root, cfg=None):
     return marketing.speed_regressions(_audits(warehouse(spark, root, cfg)))
 
 
-def alert_tag_changes(spark, root, cfg=None):
-    w = warehouse(spark, root, cfg)
-    diff, summary = _tag_run(w)
-    return alerts.alert_tag_changes(diff, summary, w.cfg)
+def alert_tag_changes(spark, root, cfg=None, tables: str | None = None):
+    """Reads the runs logged in folder ``tables``.  Without one, it reads those of the session, after a run if there is none yet."""
+    if tables is None:
+        w = warehouse(spark, root, cfg)
+        tables = w.tables
+        if not TableStore(spark, tables).exists("best_seller_runs"):
+            best_seller_tag_diff(spark, root, cfg)
+    store = TableStore(spark, tables)
+    as_of = cfg or warehouse(spark, root, cfg).cfg
+    return alerts.alert_tag_changes(store.read("best_seller_changes"), store.read("best_seller_runs"), as_of)
 
 
 def late_deliveries(spark, root, cfg=None):
@@ -581,10 +674,10 @@ def nightly_alert_digest(spark, root, cfg=None):
         "alert_unmatched": lambda: alerts.alert_unmatched(w.orders, w.cfg),
         "alert_returned": lambda: alerts.alert_returned(w.fulfilment_status, w.cfg),
         "alert_late": lambda: alerts.alert_late(w.fulfilment_status, w.cfg),
-        "alert_unlogged_refunds": lambda: alerts.alert_unlogged_refunds(w.orders, None, w.cfg),
+        "alert_unlogged_refunds": lambda: alerts.alert_unlogged_refunds(w.orders, w.returns, w.cfg),
         "alert_partially_paid": lambda: alerts.alert_partially_paid(w.orders_ingested, w.cfg),
         "alert_speed_regression": lambda: marketing.speed_regressions(_audits(w)),
-        "alert_tag_changes": lambda: alerts.alert_tag_changes(*_tag_run(w), w.cfg),
+        "alert_tag_changes": lambda: alert_tag_changes(spark, root, cfg),
     })
 
 

@@ -8,34 +8,22 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import MONEY, newest
 
-# The report as the accounting API returns it, one per (date, brand, tenant).
-REPORT_SCHEMA = (
-    "date DATE, brand_id STRING, tenant_id STRING, fetched_at TIMESTAMP, "
-    "report STRUCT<Reports: ARRAY<STRUCT<ReportName: STRING, Rows: ARRAY<STRUCT<RowType: STRING, "
-    "Rows: ARRAY<STRUCT<RowType: STRING, Cells: ARRAY<STRUCT<Value: STRING, "
-    "Attributes: ARRAY<STRUCT<Id: STRING, Value: STRING>>>>>>>>>>>"
-)
 ACCOUNT_ATTRIBUTES = ["account", "accountID", "AccountID"]
 
 
 def flatten_balances(reports: DataFrame) -> DataFrame:
-    """One row per (date, brand, tenant, account): first report, Section
-    rows, then Row rows; the account id is an attribute of the first cell
-    and the last cell holds the closing balance.  Several fetches of a day:
-    the latest wins."""
-    sections = reports.select(
-        "date", "brand_id", "tenant_id", "fetched_at",
-        F.explode(F.filter(F.get(F.col("report.Reports"), 0)["Rows"], lambda r: r["RowType"] == "Section"))
-        .alias("section"))
-    rows = sections.select("date", "brand_id", "tenant_id", "fetched_at",
-                           F.explode(F.filter(F.col("section.Rows"), lambda r: r["RowType"] == "Row")).alias("row"))
-    first = F.get(F.col("row.Cells"), 0)
-    last = F.get(F.col("row.Cells"), F.size("row.Cells") - 1)
-    account = F.get(F.filter(first["Attributes"], lambda a: a["Id"].isin(ACCOUNT_ATTRIBUTES)), 0)["Value"]
-    flat = rows.filter(F.size("row.Cells") > 0).select(
-        "date", "brand_id", "tenant_id", "fetched_at", account.alias("account_id"),
-        first["Value"].alias("account_name"),
-        F.regexp_replace(F.coalesce(last["Value"], F.lit("0")), ",", "").try_cast(MONEY).alias("balance"))
-    latest = newest(flat.filter(F.col("account_id").isNotNull()), ["date", "brand_id", "tenant_id", "account_id"],
-                    ["fetched_at", "account_name"])
-    return latest.select("date", "brand_id", "tenant_id", "account_id", "account_name", "balance")
+    """One row per (date, brand, tenant, account): first report, Section rows, then Row rows.
+
+    The account id is an attribute of the first cell; accounts without one have no key and are left out.  The last cell is
+    the closing balance: an empty one is 0, other text NULL.  Of several fetches of a day the latest counts.
+    """
+    sections = F.filter(F.get("reports", 0)["rows"], lambda r: r["row_type"] == "Section")
+    accounts = F.filter(F.flatten(F.transform(sections, lambda s: F.coalesce(s["rows"], F.array()))), lambda r: r["row_type"] == "Row")
+    rows = reports.select(F.to_date("fetched_at").alias("date"), "brand_id", "tenant_id", "fetched_at", F.explode(accounts).alias("row"))
+    name, closing = F.get("row.cells", 0), F.get("row.cells", F.size("row.cells") - 1)["value"]
+    account = F.get(F.filter(name["attributes"], lambda a: a["id"].isin(ACCOUNT_ATTRIBUTES)), 0)["value"]
+    amount = F.when(F.coalesce(closing, F.lit("")) == "", F.lit("0")).otherwise(F.replace(closing, F.lit(","), F.lit("")))
+    flat = rows.where(F.size("row.cells") > 0).select(
+        "date", "brand_id", "tenant_id", "fetched_at", account.alias("account_id"), name["value"].alias("account_name"),
+        amount.try_cast(MONEY).alias("balance")).where("account_id IS NOT NULL")
+    return newest(flat, ["date", "brand_id", "tenant_id", "account_id"], ["fetched_at", "account_name"], ["account_name", "balance"])

@@ -47,14 +47,13 @@ def alert_late(status_rows: DataFrame, cfg: RunConfig) -> DataFrame:
         whole_days(_as_of(cfg), F.col("dispatched_at")).alias("days_since_dispatch"))
 
 
-def alert_unlogged_refunds(orders: DataFrame, returns: DataFrame | None, cfg: RunConfig, days: int = 7) -> DataFrame:
+def alert_unlogged_refunds(orders: DataFrame, returns: DataFrame, cfg: RunConfig, days: int = 7) -> DataFrame:
     """Orders refunded in the last ``days`` days that have no return record."""
     o = _brand(orders, cfg).filter(
         F.col("financial_status").isin("refunded", "partially_refunded")
         & (F.col("refunded_at") >= _as_of(cfg) - F.make_interval(days=F.lit(days)))
         & (F.col("refunded_at") <= _as_of(cfg)))
-    if returns is not None:
-        o = o.join(returns.select("order_id"), "order_id", "left_anti")
+    o = o.join(returns.select("order_id"), "order_id", "left_anti")
     name = F.concat_ws(" ", "customer_first_name", "customer_last_name")
     return o.select("order_name", F.when(name != "", name).alias("customer_name"), "shipping_country_name",
                     "refund_amount_gbp", "financial_status", F.to_date("refunded_at").alias("refund_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import blank_to_null, id_text, newest
-from tillroll.operators.merge import upsert
+from tillroll.operators.merge import sweep_inactive, upsert
 
 KEYS = ["product_id", "variant_id", "brand_id"]
 
@@ -32,5 +32,8 @@ def sync(raw: DataFrame, run_ok: bool = True) -> DataFrame:
         F.col("created_at").alias("product_created_at"), "synced_at")
 
 
-def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return upsert(current, batch, KEYS)
+def merge(current: DataFrame, batch: DataFrame, run_ok: bool = True) -> DataFrame:
+    """Stored variants with those of this run; what the brand's latest run didn't bring is swept inactive as well."""
+    merged = upsert(current, batch, KEYS)
+    latest = merged.groupBy("brand_id").agg((F.max("synced_at") - F.expr("INTERVAL 1 HOUR")).alias("_run_time"))
+    return sweep_inactive(merged.join(latest, "brand_id"), F.col("synced_at") >= F.col("_run_time"), run_ok).select(*merged.columns)

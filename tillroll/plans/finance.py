@@ -3,8 +3,6 @@ payment-provider summaries."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,19 +123,18 @@ def current_month(pl: DataFrame, cfg: RunConfig) -> DataFrame:
     return pl.filter(F.col("month") == month)
 
 
-def pl_statement(pl: DataFrame, cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
-    """The current local month as 18 ordered statement lines, and as one wide row."""
+def pl_statement(pl: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The current local month as 18 ordered statement lines."""
     wide = current_month(pl, cfg)
     entries = F.array(*[F.struct(F.lit(i + 1).alias("line_no"), F.lit(label).alias("line"),
                                  F.col(col).cast(MONEY).alias("amount"),
                                  F.lit(col.endswith("_pct") or col == "mer").alias("is_ratio"))
                         for i, (label, col) in enumerate(STATEMENT_LINES)])
-    lines = wide.select("month", F.inline(entries)).select(
+    return wide.select("month", F.inline(entries)).select(
         "month", "line_no", "line", "amount",
         F.when(~F.col("is_ratio"), pct("amount", F.first("amount").over(
             Window.partitionBy("month").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)), 2))
         .alias("pct_of_revenue"))
-    return lines, wide
 
 
 def pl_trends(pl: DataFrame, orders: DataFrame, email_rows: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -340,7 +337,3 @@ def unique_customers(orders: DataFrame, cfg: RunConfig) -> DataFrame:
     return spine.join(agg, "quarter", "left").select(
         "quarter", F.coalesce("unique_customers", F.lit(0)).cast("bigint").alias("unique_customers"),
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
-
-
-def lookback(cfg: RunConfig, days: int):
-    return cfg.as_of - timedelta(days=days)

@@ -21,6 +21,8 @@ COUNTRY_CODES = {
     "Hong Kong": "HK", "Mexico": "MX",
 }
 
+COLUMNS = ["provider", "provider_order_id", "order_reference", "fulfilment_status", "cogs_gbp_incl_vat", "products_price", "shipping_price",
+           "vat_amount", "tracking_number", "carrier", "order_placed_at", "dispatched_at", "delivered_at", "is_cancelled", "country_code"]
 KEEP_LAST_NON_NULL = ["tracking_number", "carrier", "dispatched_at", "delivered_at"]
 
 
@@ -220,47 +222,30 @@ def status_summary(orders: DataFrame, fulfilments: DataFrame, cfg: RunConfig) ->
 
 
 def apply_manual_cogs(orders: DataFrame, mapping: DataFrame, fulfilments: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Apply a hand-made order-to-provider mapping (order_name,
-    fulfillment_provider, fulfillment_order_id, notes).
-
-    Rows without an id, or for provider 'manual' or 'other', set COGS 0 with
-    status manual_override.  Rows with an id take that sub-order's cost:
-    pending_approval is estimated at the configured rate, cancelled gives 0,
-    anything else is final.  Every applied order is matched 'manual' and
-    locked.  A mapped id with no stored sub-order is reported and changes
-    nothing.  One row per mapped order name.
+    """What a hand-made mapping of orders to provider orders does, one row per mapped order name.
+
+    ``mapping`` has line (its place in the file), order_name, provider and provider_order_id.  A line without an id, or for the
+    providers 'manual' and 'other', sets COGS 0 with status manual_override.  Others take that sub-order's cost:
+    pending_approval is estimated at the configured rate, cancelled gives 0, anything else is final.  A line that names an
+    unknown sub-order changes nothing.  Of several lines for an order the last that can be applied counts, as later ones correct earlier ones.
+    Applied orders are matched 'manual' and locked.
     """
-    m = mapping.select(
-        "order_name", F.lower(F.trim("fulfillment_provider")).alias("provider"),
-        F.nullif(F.trim("fulfillment_order_id"), F.lit("")).alias("provider_order_id"), "notes")
-    manual = m["provider_order_id"].isNull() | m["provider"].isin("manual", "other")
-    subs = fulfilments.select("provider", "provider_order_id", "fulfilment_status", "is_cancelled",
-                              "cogs_gbp_incl_vat").withColumn("_found", F.lit(True))
-    j = m.withColumn("_manual", manual).join(subs, ["provider", "provider_order_id"], "left")
-    o = orders.select("order_id", "order_name", "revenue_gbp")
-    j = j.join(o, "order_name", "left")
-    status = F.lower("fulfilment_status")
-    cost = (F.when(F.col("_manual"), F.lit(0).cast(MONEY))
-            .when(status == "pending_approval", round_money(F.col("revenue_gbp") * F.lit(cfg.cogs_estimate_rate), 2))
-            .when(F.coalesce("is_cancelled", F.lit(False)), F.lit(0).cast(MONEY))
-            .otherwise(F.col("cogs_gbp_incl_vat")))
-    kind = (F.when(F.col("_manual"), "manual_override").when(status == "pending_approval", "estimated")
-            .when(F.coalesce("is_cancelled", F.lit(False)), "cancelled").otherwise("final"))
-    applied = F.col("_manual") | F.coalesce("_found", F.lit(False))
-    per_row = j.select("order_name", "order_id", "provider", "provider_order_id", applied.alias("_applied"),
-                       cost.alias("_cost"), kind.alias("_kind"))
-    agg = per_row.groupBy("order_name").agg(
-        F.first("order_id", ignorenulls=True).alias("order_id"),
-        F.bool_and("_applied").alias("_all_applied"),
-        F.sum("_cost").cast(MONEY).alias("cogs_gbp"),
-        F.min_by("_kind", F.when(F.col("_kind") == "manual_override", 0).when(F.col("_kind") == "estimated", 1)
-                 .when(F.col("_kind") == "final", 2).otherwise(3)).alias("cogs_status"),
-        F.min("provider").alias("fulfillment_provider"), F.min("provider_order_id").alias("fulfillment_order_id"))
-    ok = F.col("order_id").isNotNull() & F.col("_all_applied")
-    return agg.select(
-        "order_id", "order_name", F.when(ok, F.col("cogs_gbp")).alias("cogs_gbp"),
-        F.when(ok, F.col("cogs_status")).alias("cogs_status"),
-        F.when(ok, F.lit("manual")).alias("fulfillment_match_status"), "fulfillment_provider",
-        "fulfillment_order_id", ok.alias("override_flag"),
-        F.when(F.col("order_id").isNull(), "order_not_found").when(~F.col("_all_applied"), "fulfilment_not_found")
-        .otherwise("applied").alias("result"))
+    manual = F.col("provider_order_id").isNull() | F.col("provider").isin("manual", "other")
+    subs = fulfilments.select("provider", "provider_order_id", F.lower("fulfilment_status").alias("_status"), "is_cancelled",
+                              "cogs_gbp_incl_vat", F.lit(True).alias("_found"))
+    lines = mapping.select("line", "order_name", "provider", "provider_order_id", manual.alias("_manual")).join(
+        subs, ["provider", "provider_order_id"], "left").join(orders.select("order_id", "order_name", "revenue_gbp"), "order_name", "left")
+    zero, cancelled = F.lit(0).cast(MONEY), F.coalesce("is_cancelled", F.lit(False))
+    pending = F.coalesce(F.col("_status") == "pending_approval", F.lit(False))
+    cost = (F.when(F.col("_manual"), zero).when(pending, round_money(F.col("revenue_gbp") * F.lit(cfg.cogs_estimate_rate), 2))
+            .when(cancelled, zero).otherwise(F.col("cogs_gbp_incl_vat")))
+    kind = F.when(F.col("_manual"), "manual_override").when(pending, "estimated").when(cancelled, "cancelled").otherwise("final")
+    applied = F.col("order_id").isNotNull() & (F.col("_manual") | F.coalesce("_found", F.lit(False)))
+    last = F.struct("provider", F.when(~F.col("_manual"), F.col("provider_order_id")).alias("id"), cost.alias("cost"), kind.alias("kind"))
+    found = lines.groupBy("order_name").agg(F.max("order_id").alias("order_id"), F.max_by(last, F.when(applied, F.col("line"))).alias("last"))
+    ok = F.col("last").isNotNull()
+    return found.select(
+        "order_id", "order_name", F.col("last.cost").cast(MONEY).alias("cogs_gbp"), F.col("last.kind").alias("cogs_status"),
+        F.when(ok, F.lit("manual")).alias("fulfillment_match_status"), F.col("last.provider").alias("fulfillment_provider"),
+        F.col("last.id").alias("fulfillment_order_id"), ok.alias("override_flag"),
+        F.when(F.col("order_id").isNull(), "order_not_found").when(~ok, "fulfilment_not_found").otherwise("applied").alias("result"))

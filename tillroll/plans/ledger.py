@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
 from tillroll.functions import MONEY, blank_to_null, newest, oldest, utc_month
-from tillroll.operators.merge import upsert
+from tillroll.operators.merge import insert_new, upsert
 from tillroll.operators.rules import categorize
 
 BANK_FIELDS = ["description", "merchant_name", "counterparty_name"]
@@ -86,7 +86,10 @@ def card_rows(raw: DataFrame) -> DataFrame:
     return first.withColumn("transaction_type", kind).drop("loaded_at", "line_no")
 
 
-def card_ledger(raw: DataFrame, rules: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def card_ledger(raw: DataFrame, rules: DataFrame, current: DataFrame | None = None, log: DataFrame | None = None) -> DataFrame:
+    """Card ledger with rule categories.  Stored rows stay as they are, and files that the import ``log`` has as loaded are passed over."""
+    if log is not None:
+        raw = raw.join(log.where("status = 'loaded'"), ["file_name", "card"], "left_anti")
     rows = categorize(card_rows(raw).withColumn("counterparty_name", F.lit(None).cast("string")),
                       rules, "card", BANK_FIELDS, card="card")
     fallback = F.when(F.upper("description").contains("PAYMENT RECEIVED"), F.lit("AMEX_PAYMENT_RECEIVED"))
@@ -98,23 +101,34 @@ def card_ledger(raw: DataFrame, rules: DataFrame, current: DataFrame | None = No
         category.isNull().alias("needs_review"), "source_file")
     if current is None:
         return batch
-    fresh = batch.join(current.select("transaction_hash"), "transaction_hash", "left_anti")
-    return current.unionByName(fresh)
-
-
-def card_ingestion_log(raw: DataFrame) -> DataFrame:
-    """Per (file, card, load): loaded or skipped as already loaded, with counts."""
-    loads = raw.groupBy("file_name", "card", "loaded_at").agg(F.count("*").alias("rows_in_file"))
-    first = raw.groupBy("file_name", "card").agg(F.min("loaded_at").alias("_first"))
-    complete = _complete(first_loads(raw)).groupBy("file_name", "card", "loaded_at").agg(
-        F.count("*").alias("rows_parsed"))
-    out = loads.join(first, ["file_name", "card"]).join(complete, ["file_name", "card", "loaded_at"], "left")
-    loaded = F.col("loaded_at") == F.col("_first")
-    return out.select(
-        "file_name", "card", "loaded_at", F.when(loaded, "loaded").otherwise("skipped_already_loaded").alias("status"),
-        "rows_in_file", F.coalesce("rows_parsed", F.lit(0)).alias("rows_parsed"),
-        F.when(loaded, F.col("rows_in_file") - F.coalesce("rows_parsed", F.lit(0))).otherwise(0)
-        .alias("rows_skipped_incomplete"))
+    return insert_new(current, batch, ["transaction_hash"])
+
+
+LOAD = ["file_name", "card", "loaded_at"]
+
+
+def statement_imports(lines: DataFrame, log: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
+    """New entries of the import log, one per load of a statement file that the stored ``log`` doesn't hold yet.
+
+    A file is loaded the first time it comes for a card, in the order of loaded_at, file and card, and skipped later.  Of a loaded file, inserted
+    counts the lines that neither an earlier load nor the stored ``ledger`` has, incomplete those without a date or amount, and repeated the others.
+    """
+    loads = lines.groupBy(*LOAD).agg(F.count("*").alias("total_lines"))
+    first = loads.groupBy("file_name", "card").agg(F.min("loaded_at").alias("loaded_at"))
+    if log is not None:
+        loads = loads.join(log, LOAD, "left_anti")
+        first = first.join(log.where("status = 'loaded'"), ["file_name", "card"], "left_anti")
+    complete = _complete(fingerprints(lines.join(first, LOAD, "left_semi"))).select("transaction_hash", F.struct("loaded_at", "file_name", "card").alias("load"))
+    new = complete.groupBy("transaction_hash").agg(F.min("load").alias("load"))
+    if ledger is not None:
+        new = new.join(ledger, "transaction_hash", "left_anti")
+    counts = complete.select("load", F.lit(1).alias("whole"), F.lit(0).alias("new")).unionByName(new.select("load", F.lit(0).alias("whole"), F.lit(1).alias("new")))
+    counts = counts.groupBy("load.file_name", "load.card", "load.loaded_at").agg(F.sum("whole").alias("whole"), F.sum("new").alias("new"))
+    found = loads.join(first.withColumn("_first", F.lit(True)), LOAD, "left").join(counts, LOAD, "left")
+    loaded, whole, fresh = F.col("_first").isNotNull(), F.coalesce("whole", F.lit(0)), F.coalesce("new", F.lit(0))
+    return found.select(*LOAD, F.when(loaded, "loaded").otherwise("skipped").alias("status"), "total_lines",
+                        F.when(loaded, F.col("total_lines") - whole).alias("incomplete"), F.when(loaded, fresh).alias("inserted"),
+                        F.when(loaded, whole - fresh).alias("repeated"))
 
 
 # --- recategorisation and review -----------------------------------------------------

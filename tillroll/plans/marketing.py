@@ -348,7 +348,3 @@ def speed_regressions(audits: DataFrame, threshold: int = 10) -> DataFrame:
         F.round("baseline", 0).cast("int").alias("avg_3d_score"),
         F.round(F.col("baseline") - score, 0).cast("int").alias("drop_points"),
         F.col("baseline_days").cast("int").alias("baseline_days"))
-
-
-def as_of_lit(cfg: RunConfig) -> Column:
-    return F.lit(cfg.as_of).cast("timestamp")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
 from tillroll.functions import EU27, MONEY, dec, pct, ratio, round_money, whole_days
+from tillroll.operators.store import TableStore
 
 SALES_COLUMNS = [
     "line_item_id", "order_id", "brand_id", "order_created_at", "financial_status", "product_id", "variant_id",
@@ -268,6 +269,18 @@ def tag_changes(diff: DataFrame, summary: DataFrame) -> DataFrame:
     return diff.filter(F.col("action").isin("add", "remove")).crossJoin(ok)
 
 
+def record_tag_run(store: TableStore, diff: DataFrame, summary: DataFrame) -> DataFrame:
+    """Adds a run to the logs ``best_seller_runs`` and ``best_seller_changes``, once for each moment, and returns its effect: a refused
+    run changes no tags, so only the products that keep theirs are left."""
+    with store.step() as step:
+        runs = summary if not store.exists("best_seller_runs") else summary.join(store.read("best_seller_runs"), "run_at", "left_anti")
+        changes = tag_changes(diff, summary).join(runs.select("run_at"), "run_at", "left_semi")
+        step.append("best_seller_changes", changes)
+        step.append("best_seller_runs", runs)
+    refused = summary.where("refused").select(F.lit("keep").alias("_only"))
+    return diff.join(refused, F.lit(True), "left").where("_only IS NULL OR action = _only").drop("_only")
+
+
 # --- new designs ------------------------------------------------------------------
 
 def catalogue_testing(sales: DataFrame, catalogue: DataFrame, ad_products: DataFrame, cfg: RunConfig,

@@ -159,10 +159,6 @@ def quarantine(raw: DataFrame) -> DataFrame:
             .filter(F.size("reasons") > 0))
 
 
-def reject_counts(quarantined: DataFrame) -> DataFrame:
-    return quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
-
-
 # --- normalisation ----------------------------------------------------------
 
 def normalize(newest_rows: DataFrame, cfg: RunConfig) -> DataFrame:

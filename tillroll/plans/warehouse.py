@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
 from tillroll.functions import MONEY
+from tillroll.operators.merge import upsert
 from tillroll.plans import catalogue as catalogue_plan
 from tillroll.plans import fulfilment as fulfilment_plan
 from tillroll.plans import orders as orders_plan
 from tillroll.plans import payments as payments_plan
+from tillroll.plans import returns as returns_plan
 from tillroll.sources.landed import Landed
 
 
@@ -47,6 +49,11 @@ class Warehouse:
             self._work_root = f"{base.rstrip('/')}/warehouse/{uuid.uuid4().hex}"
         return self._work_root
 
+    @property
+    def tables(self) -> str:
+        """The folder of the tables and logs that jobs of this session keep."""
+        return f"{self._work()}/tables"
+
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once under the work folder and continue from the copy."""
         root = self._work() if self.materialize else None
@@ -86,16 +93,21 @@ class Warehouse:
         current = self.stored.get("order_transactions")
         if current is None:
             return self.keep("order_transactions", batch)
-        from tillroll.operators.merge import upsert
         return self.keep("order_transactions", upsert(current, batch, ["transaction_id"]))
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        batch = orders_plan.customers(self.raw("shop_orders"))
+        current = self.stored.get("customers")
+        return batch if current is None else orders_plan.merge_customers(current, batch)
+
     # --- catalogue and fulfilment ---------------------------------------------
 
     @cached_property
     def catalogue(self) -> DataFrame:
         batch = catalogue_plan.sync(self.raw("catalogue_variants"), self.cfg.catalogue_run_ok)
         current = self.stored.get("product_catalogue")
-        return self.keep("catalogue", batch if current is None else catalogue_plan.merge(current, batch))
+        return self.keep("catalogue", batch if current is None else catalogue_plan.merge(current, batch, self.cfg.catalogue_run_ok))
 
     @cached_property
     def fulfilments(self) -> DataFrame:
@@ -109,7 +121,12 @@ class Warehouse:
 
     @cached_property
     def payout_lines(self) -> DataFrame:
-        return self.keep("payout_lines", payments_plan.payout_lines(self.raw("payout_lines"), self.newest_orders))
+        batch = payments_plan.payout_lines(self.raw("payout_lines"), self.newest_orders)
+        return self.keep("payout_lines", self._merged("payout_lines", batch, ["line_id"], keep_non_null=["order_name"]))
+
+    def _merged(self, name: str, batch: DataFrame, keys: list[str], **options) -> DataFrame:
+        current = self.stored.get(name)
+        return batch if current is None else upsert(current, batch, keys, **options)
 
     @cached_property
     def payouts(self) -> DataFrame:
@@ -117,11 +134,16 @@ class Warehouse:
 
     @cached_property
     def paypal(self) -> DataFrame:
-        return payments_plan.paypal(self.raw("wallet_transactions"))
+        return self._merged("paypal_transactions", payments_plan.paypal(self.raw("wallet_transactions")), ["transaction_id"])
 
     @cached_property
     def klarna(self) -> DataFrame:
-        return payments_plan.klarna(self.raw("wallet_transactions"))
+        return self._merged("klarna_transactions", payments_plan.klarna(self.raw("wallet_transactions")),
+                            ["capture_id", "klarna_order_id", "type", "detailed_type"])
+
+    @cached_property
+    def returns(self) -> DataFrame:
+        return self.keep("returns", returns_plan.returns(self.raw("return_log")))
 
     # --- reconciled orders ------------------------------------------------------
     @cached_property
@@ -138,11 +160,11 @@ class Warehouse:
         """The reconciled orders table: fees, then COGS, then new-customer flags."""
         with_cogs = fulfilment_plan.apply_cogs(self.orders_with_fees, self.fulfilments, self.cfg)
         flags = orders_plan.new_customer_flags(with_cogs)
-        return self.keep("orders", (with_cogs.drop("is_new_customer")
-                .join(flags.select("order_id", "is_new_customer"), "order_id", "left")
-                .withColumn("total_payment_fees",
-                            (F.coalesce("shopify_fee_gbp", F.lit(0)) + F.coalesce("paypal_fee_amount", F.lit(0))
-                             + F.coalesce("klarna_fee_gbp", F.lit(0))).cast(MONEY))))
+        total = (F.coalesce("shopify_fee_gbp", F.lit(0)) + F.coalesce("paypal_fee_amount", F.lit(0)) + F.coalesce("klarna_fee_gbp", F.lit(0))).cast(MONEY)
+        if "total_payment_fees" in with_cogs.columns:  # locked orders keep the stored total
+            total = F.when(F.coalesce("override_flag", F.lit(False)), F.coalesce("total_payment_fees", total)).otherwise(total)
+        return self.keep("orders", with_cogs.drop("is_new_customer").join(flags.select("order_id", "is_new_customer"), "order_id", "left")
+                         .withColumn("total_payment_fees", total))
 
     @cached_property
     def fulfilment_status(self) -> DataFrame:

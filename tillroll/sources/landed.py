@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ACTIONS = "ARRAY<STRUCT<action_type: STRING, value: STRING>>"
+_CELLS = "ARRAY<STRUCT<value: STRING, attributes: ARRAY<STRUCT<id: STRING, value: STRING>>>>"
 
 LANDED_SCHEMAS: dict[str, str] = {
     "shop_orders": (
@@ -90,6 +91,23 @@ LANDED_SCHEMAS: dict[str, str] = {
         "categories ARRAY<STRUCT<id: STRING, score: DOUBLE>>, "
         "audits ARRAY<STRUCT<id: STRING, numeric_value: DOUBLE>>"
     ),
+    "return_log": (
+        "return_id BIGINT, brand_id STRING, order_id BIGINT, date_reported STRING, date_resolved STRING, reason STRING, "
+        "status STRING, refund_amount STRING, wallet_credit STRING, reorder_cost STRING, handling_cost STRING, "
+        "is_exchange BOOLEAN, notes STRING"
+    ),
+    "task_list": (
+        "task_id BIGINT, brand_id STRING, title STRING, category STRING, priority STRING, impact STRING, task_type STRING, "
+        "effort STRING, due_date STRING, status STRING, notes STRING, updated_at TIMESTAMP"
+    ),
+    "balance_reports": (
+        "tenant_id STRING, brand_id STRING, fetched_at TIMESTAMP, "
+        "reports ARRAY<STRUCT<report_name: STRING, `rows`: ARRAY<STRUCT<row_type: STRING, title: STRING, "
+        f"cells: {_CELLS}, `rows`: ARRAY<STRUCT<row_type: STRING, cells: {_CELLS}>>>>>>"
+    ),
+    "hand_sheets": (
+        "file_name STRING, sheet STRING, property_id STRING, line_no INT, cells ARRAY<STRING>"
+    ),
 }
 
 

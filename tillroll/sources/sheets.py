@@ -1,75 +1,70 @@
-"""Positional spreadsheet exports: the daily session-history sheet.
+"""Hand-kept sheets, whose columns are known by position.
 
-The sheet is a CSV export whose first nine lines are titles and headers and
-whose columns are identified by position, not by name.  Lines are read as
-text and split on commas outside quotes, so the real cell count of every
-line is known (short lines are notes, not data).
+Lines arrive as arrays of cells with their number in the file.  The daily-statistics sheet gives the session history from
+before live analytics; the COGS mapping assigns storefront orders to print-provider orders.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 0-based positions of the columns the history keeps.
-SHEET_COLUMNS = {
-    "date": 0, "cr_pct": 13, "designs_uploaded": 25, "ads_launched": 26, "emails_sent": 27, "purchases": 32,
-    "sessions": 34, "atc": 35, "atc_rate_pct": 36, "reached_checkout": 37, "reached_checkout_pct": 38,
-    "returning_orders": 88, "returning_pct": 90,
-}
-INT_COLUMNS = ["designs_uploaded", "ads_launched", "emails_sent", "purchases", "sessions", "atc",
-               "reached_checkout", "returning_orders"]
-FLOAT_COLUMNS = ["cr_pct", "atc_rate_pct", "reached_checkout_pct", "returning_pct"]
-HEADER_LINES = 9
-MIN_CELLS = 40
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+from tillroll.functions import blank_to_null, newest
 
+# Positions, counted from 0, of what the session history keeps.
+COUNTS = {"designs_uploaded": 25, "ads_launched": 26, "emails_sent": 27, "purchases": 32, "sessions": 34, "atc": 35,
+          "reached_checkout": 37, "returning_orders": 88}
+PERCENTAGES = {"cr_pct": 13, "atc_rate_pct": 36, "reached_checkout_pct": 38, "returning_pct": 90}
+HEADING_LINES = 9
+LEAST_CELLS = 40
+PROVIDERS = ["gelato", "printify", "manual", "other"]
 
-def _cell(cells: Column, idx: int) -> Column:
-    raw = F.trim(F.regexp_replace(F.get(cells, idx), '^"|"$', ""))
-    return F.coalesce(raw, F.lit(""))
 
+def _cell(position: int) -> Column:
+    return F.coalesce(F.trim(F.get("cells", position)), F.lit(""))
 
-def _number(text: Column) -> Column:
-    """Strip %, £ and thousands commas; '#DIV/0!', '-' and blanks are NULL."""
-    s = F.trim(F.regexp_replace(text, "[%£,]", ""))
-    return F.when(s.isin("", "#DIV/0!", "-"), F.lit(None)).otherwise(s).try_cast("double")
 
+def _number(position: int) -> Column:
+    """A cell without its signs and thousands commas; what isn't a number is NULL."""
+    return F.regexp_replace(_cell(position), "[%£,]", "").try_cast("double")
 
-def read_session_sheet(spark: SparkSession, path: str, cutover: date,
-                       property_id: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse the sheet into daily history rows and per-reason reject counts.
 
-    Rejects: 'header' (the leading lines), 'non_data' (short lines, titles
-    and totals), 'bad_date', 'after_cutover' (on or after ``cutover``, when
-    live analytics take over) and 'no_sessions' (missing or zero sessions).
-    """
-    lines = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
-    head = lines.orderBy("_pos").limit(HEADER_LINES).select("_pos").withColumn("_head", F.lit(True))
-    cells = F.split(F.regexp_replace(F.col("value"), "^﻿", ""), _SPLIT)
-    rows = lines.join(head, "_pos", "left").withColumn("_cells", cells)
-    date_text = _cell(F.col("_cells"), SHEET_COLUMNS["date"])
-    day = F.try_to_date(F.regexp_replace(date_text, r"^[A-Za-z]+,\s*", ""), "MMM d, yyyy")
-    upper = F.upper(date_text)
-    sessions = _number(_cell(F.col("_cells"), SHEET_COLUMNS["sessions"]))
-    reason = (F.when(F.col("_head").isNotNull(), "header")
-              .when(F.size("_cells") < MIN_CELLS, "non_data")
-              .when((date_text == "") | upper.contains("DAILY") | upper.contains("TOTAL") | upper.contains("DATE"),
-                    "non_data")
+def _judged(lines: DataFrame, cutover: date) -> DataFrame:
+    """Lines of the daily-statistics sheet with their day, and the reason why a line isn't history."""
+    text = _cell(0)
+    day = F.try_to_date(F.regexp_replace(text, r"^[A-Za-z]+,\s*", ""), "MMM d, yyyy")
+    titles = F.upper(text).rlike("DAILY|TOTAL|DATE|AVERAGE")
+    reason = (F.when(F.col("line_no") <= HEADING_LINES, "header")
+              .when((F.size("cells") < LEAST_CELLS) | (text == "") | titles, "non_data")
               .when(day.isNull(), "bad_date")
               .when(day >= F.lit(cutover), "after_cutover")
-              .when(F.coalesce(sessions, F.lit(0.0)) == 0, "no_sessions"))
-    tagged = rows.withColumn("_reason", reason).withColumn("_day", day)
-    rejects = tagged.filter(F.col("_reason").isNotNull()).groupBy(F.col("_reason").alias("reason")).agg(
-        F.count("*").alias("rows"))
-    fields = [F.col("_day").alias("date")]
-    if property_id is not None:
-        fields.append(F.lit(property_id).alias("property_id"))
-    for name in INT_COLUMNS:
-        fields.append(_number(_cell(F.col("_cells"), SHEET_COLUMNS[name])).cast("bigint").alias(name))
-    for name in FLOAT_COLUMNS:
-        fields.append(_number(_cell(F.col("_cells"), SHEET_COLUMNS[name])).alias(name))
-    history = tagged.filter(F.col("_reason").isNull()).select(*fields)
-    return history, rejects
+              .when(F.coalesce(F.floor(_number(COUNTS["sessions"])), F.lit(0)) == 0, "no_sessions"))
+    return lines.where("sheet = 'daily_stats'").withColumn("date", day).withColumn("reason", reason)
+
+
+def session_history(lines: DataFrame, cutover: date) -> DataFrame:
+    """One row per property and day before ``cutover``, when live analytics take over.  Of a day typed twice the last line counts."""
+    rows = _judged(lines, cutover).where("reason IS NULL").select(
+        "date", "property_id", "file_name", "line_no", *[_number(i).cast("bigint").alias(c) for c, i in COUNTS.items()],
+        *[_number(i).alias(c) for c, i in PERCENTAGES.items()])
+    return newest(rows, ["date", "property_id"], ["file_name", "line_no"], [*COUNTS, *PERCENTAGES])
+
+
+def session_rejects(lines: DataFrame, cutover: date) -> DataFrame:
+    """How many lines ``session_history`` leaves out, by reason: header, non_data (short lines, titles and totals), bad_date,
+    after_cutover or no_sessions."""
+    return _judged(lines, cutover).where("reason IS NOT NULL").groupBy("reason").agg(F.count("*").alias("rows"))
+
+
+def cogs_mapping(lines: DataFrame) -> DataFrame:
+    """The hand-made mapping in file order (``line``): order_name, provider, provider_order_id and notes.
+
+    A blank or unknown provider means that the order was made by hand; lines without an order name are left out.
+    """
+    provider = F.lower(_cell(1))
+    return lines.where("sheet = 'cogs_mapping'").select(
+        F.struct("file_name", "line_no").alias("line"), _cell(0).alias("order_name"),
+        F.when(provider.isin(PROVIDERS), provider).otherwise("manual").alias("provider"),
+        blank_to_null(_cell(2)).alias("provider_order_id"), blank_to_null(_cell(3)).alias("notes")).where("order_name <> ''")
