@@ -70,3 +70,91 @@ def test_brand_without_scheduled_campaigns_loses_its_old_ones(spark):
     landed = spark.createDataFrame([("campaign", "a"), ("campaign", "b"), ("flow", "c")], "record_kind string, brand_id string")
     got = marketing.sync_scheduled(current, snapshot, landed=landed)
     assert sorted(r.campaign_id for r in got.collect()) == ["3", "4"]
+
+
+def test_rules_on_parts_of_texts_equal_comparing_all(spark):
+    import random
+    r = random.Random(4)
+    word = lambda n: "".join(r.choices("abC é1", k=n))
+    texts = [word(r.randrange(1, 20)) for _ in range(150)] + [f"Shop {i} Leeds" for i in range(50)]
+    rules = [(i, "card", r.choice([None, "gold"]), p, r.choice(["description", "merchant_name"]), r.choice(["contains", "prefix", "exact"]), f"c{i}")
+             for i, p in enumerate([word(r.randrange(1, 9)) for _ in range(150)] + [f"shop {i}" for i in range(400)])]
+    rows = [(i, t, r.choice([None, t[::-1], r.choice(texts)]), r.choice(["gold", "blue"])) for i, t in enumerate(texts)]
+
+    def first(description, merchant, card):
+        fields = {"description": (description or "").strip(" ").lower(), "merchant_name": (merchant or "").strip(" ").lower()}
+        for _, _, only, pattern, field, kind, category in rules:
+            text, pattern = fields[field], pattern.lower()
+            if text and only in (None, card) and {"exact": text == pattern, "prefix": text.startswith(pattern), "contains": pattern in text}[kind]:
+                return category
+
+    df = spark.createDataFrame(rows, "n int, description string, merchant_name string, card string")
+    got = {x.n: x._rule_category for x in categorize(df, spark.createDataFrame(rules, RULES), "card", ["description", "merchant_name"], card="card").collect()}
+    assert got == {n: first(*rest) for n, *rest in rows} and len(set(got.values())) > 20
+
+
+def test_very_many_rules_on_parts_of_texts(spark):
+    rules = spark.range(50_000).selectExpr("cast(id AS int) AS id", "'bank' AS ledger", "cast(NULL AS string) AS card", "concat('Shop ', id, '.') AS pattern",
+                                           "'description' AS match_field", "'contains' AS match_type", "concat('c', id) AS our_category")
+    rows = spark.range(20_000).selectExpr("id", "concat('at shop ', id * 3, '. today') AS description")
+    got = categorize(rows, rules, "bank", ["description"])
+    assert got.where("_rule_category <=> if(id * 3 < 50000, concat('c', id * 3), NULL)").count() == 20_000
+
+
+def test_a_locked_order_keeps_its_total_and_a_manual_category_holds(spark, data_dir, tmp_path):
+    landed, tables = f"{data_dir}/sf0.001", str(tmp_path)
+    store = TableStore(spark, tables)
+    orders = jobs.nightly_run(spark, landed, tables)
+    one = orders.agg(F.min("order_id")).first()[0]
+    bank, catalogue, mine = store.read("bank_ledger"), store.read("product_catalogue"), F.col("order_id") == one
+    row = bank.agg(F.min("transaction_id")).first()[0]
+    old = catalogue.limit(1).withColumns({"variant_id": F.lit("gone"), "active": F.lit(True), "synced_at": F.lit(datetime(2020, 1, 1, tzinfo=timezone.utc))})
+    with store.step() as step:
+        step.replace("orders", orders.withColumns({"override_flag": mine, "total_payment_fees": F.when(mine, F.lit(Decimal("9.9900"))).otherwise(F.col("total_payment_fees")).cast("decimal(18,4)")}))
+        edit = F.col("transaction_id") == row
+        step.replace("bank_ledger", bank.withColumns({"our_category": F.when(edit, "Mine").otherwise(F.col("our_category")),
+                                                      "our_category_source": F.when(edit, "manual").otherwise(F.col("our_category_source"))}))
+        step.replace("product_catalogue", catalogue.unionByName(old))
+    log = sorted(map(tuple, store.read("statement_imports").collect()), key=str)
+    cards = store.read("card_ledger").count()
+    assert jobs.nightly_run(spark, landed, tables).where(mine).first().total_payment_fees == Decimal("9.9900")
+    assert store.read("bank_ledger").where(edit).first().our_category == "Mine"
+    assert not store.read("product_catalogue").where("variant_id = 'gone'").first().active
+    assert sorted(map(tuple, store.read("statement_imports").collect()), key=str) == log and store.read("card_ledger").count() == cards
+    assert store.read("best_seller_runs").count() == 1  # both runs report on the same moment
+
+
+def test_statement_files_are_loaded_once_whether_night_by_night_or_at_once(spark):
+    from helpers import landed
+    from tillroll.plans.ledger import card_rows, statement_imports
+    day = lambda d: datetime(2025, 3, d, tzinfo=timezone.utc)
+    line = lambda f, d, n, text, amount="3.00": {"file_name": f, "card": "gold", "line_no": n, "date": "01/03/2025", "description": text, "amount": amount, "loaded_at": day(d)}
+    rows = [line("a", 1, 1, "x"), line("a", 1, 2, "x"), line("a", 1, 3, "y", ""), line("b", 2, 1, "x"), line("b", 2, 2, "z"), line("a", 3, 1, "new"), line("a", 3, 2, "x")]
+    whole = landed(spark, "card_statement_lines", rows)
+    want = {("a", 1): ("loaded", 3, 1, 2, 0), ("b", 2): ("loaded", 2, 0, 1, 1), ("a", 3): ("skipped", 2, None, None, None)}
+    entries = lambda df: {(r.file_name, r.loaded_at.day): (r.status, r.total_lines, r.incomplete, r.inserted, r.repeated) for r in df.collect()}
+    assert entries(statement_imports(whole)) == want
+    log = ledger = None
+    for night in (1, 2, 3):
+        lines = whole.where(F.col("loaded_at") <= F.lit(day(night)))
+        new = statement_imports(lines, log, ledger)
+        log, ledger = (new if log is None else log.unionByName(new)), card_rows(lines).select("transaction_hash")
+    assert entries(log) == want
+
+
+def test_a_refused_tag_run_changes_no_tags_and_the_alert_reads_the_last_good_one(spark, tmp_path):
+    from tillroll.plans import alerts, merchandising
+    store = TableStore(spark, str(tmp_path))
+    at = datetime(2025, 3, 2, tzinfo=timezone.utc)
+    sales = lambda n: spark.createDataFrame([(str(i), 5, at) for i in range(n)] or [], "product_id string, quantity int, order_created_at timestamp")
+    catalogue = spark.createDataFrame([("0", True, "best_seller"), ("1", True, None), ("9", True, "x, best_seller")], "product_id string, active boolean, product_tags string")
+
+    def run(hour, n):
+        cfg = RunConfig(as_of=at.replace(hour=hour))
+        return cfg, sorted((r.product_id, r.action) for r in merchandising.record_tag_run(store, *merchandising.best_seller_diff(sales(n), catalogue, cfg)).collect())
+
+    assert run(5, 2)[1] == [("0", "keep"), ("1", "add"), ("9", "remove")]
+    cfg, effect = run(7, 0)
+    assert effect == [] and store.read("best_seller_runs").where("refused").first().refusal_reason == "empty_set"
+    found = alerts.alert_tag_changes(store.read("best_seller_changes"), store.read("best_seller_runs"), cfg).collect()
+    assert sorted((r.run_at.hour, r.product_id, r.action) for r in found) == [(5, "1", "add"), (5, "9", "remove")]
