@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
 from tillroll.operators.store import TableStore
-from tillroll.plans import accounting, alerts, finance, fulfilment, health, integrity, ledger, marketing, merchandising
+from tillroll.plans import accounting, alerts, customers, finance, fulfilment, health, integrity, ledger, marketing, merchandising
 from tillroll.plans import orders as orders_plan
 from tillroll.plans import payments, refresh, returns
 from tillroll.plans.warehouse import Warehouse
@@ -481,6 +481,37 @@ def designs_watch(spark, root, cfg=None):
     return watch(_new_designs(warehouse(spark, root, cfg)))
 
 
+# --- customers ----------------------------------------------------------------------
+
+def bought_together(spark, root, cfg=None):
+    return customers.bought_together(_sales(warehouse(spark, root, cfg)))
+
+
+def customer_cohorts(spark, root, cfg=None):
+    w = warehouse(spark, root, cfg)
+    return customers.customer_cohorts(w.orders_ingested, w.cfg)
+
+
+def customer_segments(spark, root, cfg=None):
+    w = warehouse(spark, root, cfg)
+    return customers.customer_segments(w.orders_ingested, w.customers, w.cfg)
+
+
+def campaign_attribution(spark, root, cfg=None):
+    w = warehouse(spark, root, cfg)
+    return customers.campaign_attribution(w.orders, _channels(w), w.cfg)
+
+
+def sales_tax_report(spark, root, cfg=None):
+    w = warehouse(spark, root, cfg)
+    return customers.sales_tax_report(w.orders_ingested, w.cfg)
+
+
+def provider_scorecard(spark, root, cfg=None):
+    w = warehouse(spark, root, cfg)
+    return customers.provider_scorecard(w.fulfilments, fulfilment.timings(w.fulfilments))
+
+
 # --- marketing ---------------------------------------------------------------------
 
 def ad_insights_ingest(spark, root, cfg=None):
@@ -660,12 +691,12 @@ def alert_tag_changes(spark, root, cfg=None, tables: str | None = None):
 
 def late_deliveries(spark, root, cfg=None):
     w = warehouse(spark, root, cfg)
-    return alerts.late_deliveries(w.fulfilment_status, w.cfg)
+    return alerts.with_placeholder(w.keep("late_deliveries", alerts.late_deliveries(w.fulfilment_status, w.cfg)), "order_name")
 
 
 def unmatched_orders(spark, root, cfg=None):
     w = warehouse(spark, root, cfg)
-    return alerts.unmatched_orders(w.orders, w.cfg)
+    return alerts.with_placeholder(w.keep("unmatched_orders", alerts.unmatched_orders(w.orders, w.cfg)), "order_name")
 
 
 def nightly_alert_digest(spark, root, cfg=None):

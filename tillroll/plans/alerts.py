@@ -79,25 +79,22 @@ def alert_tag_changes(diff: DataFrame, summary: DataFrame, cfg: RunConfig, hours
 
 
 def late_deliveries(status_rows: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Late, unlocked deliveries, or one placeholder row ('none') when there are none."""
-    late = status_rows.filter(F.col("is_late") & _unlocked()).select(
+    """Late, unlocked deliveries."""
+    return status_rows.filter(F.col("is_late") & _unlocked()).select(
         "order_name", "provider", "tracking_number", "carrier", "dispatched_at",
         whole_days(_as_of(cfg), F.col("dispatched_at")).alias("days_since_dispatch"))
-    return with_placeholder(late, "order_name")
 
 
 def unmatched_orders(orders: DataFrame, cfg: RunConfig) -> DataFrame:
     o = orders.filter((F.col("fulfillment_match_status") == "unmatched") & _unlocked() & F.col("cancelled_at").isNull()
                       & (F.col("created_at") < _as_of(cfg) - F.expr("INTERVAL 48 HOURS")))
-    rows = o.select("order_name", "created_at", "revenue_gbp",
+    return o.select("order_name", "created_at", "revenue_gbp",
                     whole_hours(_as_of(cfg), F.col("created_at")).alias("hours_waiting"))
-    return with_placeholder(rows, "order_name")
 
 
 def with_placeholder(rows: DataFrame, label_col: str, label: str = "none") -> DataFrame:
-    """``rows``, or exactly one row with ``label`` and NULLs when it is empty.
-    The emptiness test is an anti join against a one-row count, so it stays
-    a single distributed plan."""
+    """``rows``, or exactly one row with ``label`` and NULLs when it is empty.  Store rows first that take long to find, as
+    they are counted too."""
     spark = rows.sparkSession
     count = rows.agg(F.count("*").alias("_n"))
     fill = [F.lit(label).alias(label_col) if f.name == label_col else F.lit(None).cast(f.dataType).alias(f.name)

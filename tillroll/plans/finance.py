@@ -3,6 +3,8 @@ payment-provider summaries."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,12 +69,9 @@ def pl_monthly(orders: DataFrame, sales: DataFrame, card: DataFrame, bank: DataF
         F.trunc(F.date_sub("payout_date", 2), "month").alias("month")).agg(
         _sum0(F.col("amount_gbp")).alias("pending_payouts"))
     parts = [sales_m, refunds_m, cogs_m, card_m, ads_m, bank_m, pay_m]
-    months = parts[0].select("month")
-    for p in parts[1:]:
-        months = months.unionByName(p.select("month"))
-    base = months.distinct().filter(F.col("month").isNotNull())
-    for p in parts:
-        base = base.join(p, "month", "left")
+    # Each column comes from one part, which has a row per month at most, so grouping the stacked parts puts them side by side.
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    base = stacked.where("month IS NOT NULL").groupBy("month").agg(*[F.max(c).alias(c) for c in stacked.columns if c != "month"])
     z = F.lit(0)
 
     def c(name: str) -> Column:

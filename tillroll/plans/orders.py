@@ -161,8 +161,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 # --- normalisation ----------------------------------------------------------
 
-def normalize(newest_rows: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Typed order rows from landed versions (one per id)."""
+def normalize(newest_rows: DataFrame, cfg: RunConfig, *more: Column) -> DataFrame:
+    """Typed order rows from landed versions (one per id), and what ``more`` says about the landed rows."""
     zero = F.lit(0).cast(MONEY)
     shipping = F.aggregate(F.coalesce(F.col("shipping_lines"), F.array()), zero,
                            lambda acc, s: (acc + F.coalesce(money(s["price"]), zero)).cast(MONEY))
@@ -187,7 +187,7 @@ def normalize(newest_rows: DataFrame, cfg: RunConfig) -> DataFrame:
         *utm_columns(F.col("landing_site")),
         *refund_columns(F.coalesce(F.col("refunds"), F.array())),
         fulfillment_status_column(F.col("fulfillments"), F.col("fulfillment_status")),
-        *gateway_columns(F.col("payment_gateway_names"), F.col("total_price"), cfg),
+        *gateway_columns(F.col("payment_gateway_names"), F.col("total_price"), cfg), *more,
     )
 
 
@@ -220,9 +220,15 @@ def first_load(raw: DataFrame, cfg: RunConfig) -> DataFrame:
     """``ingest`` into an empty table: the passing newest versions with the
     defaults of inserted rows, without the merge join."""
     latest = newest_versions(window(raw, cfg), ORDER_FIELDS)
-    batch = normalize(latest.filter(F.size(violation_reasons()) == 0), cfg)
-    defaults = {"cogs_status": F.lit("pending"), "fulfillment_match_status": F.lit("unmatched"),
-                "override_flag": F.lit(False)}
+    return inserted(normalize(latest.filter(F.size(violation_reasons()) == 0), cfg))
+
+
+INSERTED = {"cogs_status": "pending", "fulfillment_match_status": "unmatched", "override_flag": False}
+
+
+def inserted(batch: DataFrame) -> DataFrame:
+    """A batch as rows of a table that was empty before."""
+    defaults = {name: F.lit(value) for name, value in INSERTED.items()}
     return batch.select("*", *[(defaults[n] if n in defaults else F.lit(None)).cast(t).alias(n)
                                for n, t in _ENRICHED.items()])
 
@@ -235,13 +241,12 @@ def ingest(raw: DataFrame, current: DataFrame, cfg: RunConfig) -> DataFrame:
     inserted orders start with pending, unmatched COGS and no lock.
     """
     latest = newest_versions(window(raw, cfg), ORDER_FIELDS)
-    passing = latest.filter(F.size(violation_reasons()) == 0)
-    batch = normalize(passing, cfg)
+    return merge(current, normalize(latest.filter(F.size(violation_reasons()) == 0), cfg))
+
+
+def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
     refreshed = [c for c in batch.columns if c != "order_id"]
-    defaults = {
-        "cogs_status": F.lit("pending"), "fulfillment_match_status": F.lit("unmatched"),
-        "override_flag": F.lit(False),
-    }
+    defaults = {name: F.lit(value) for name, value in INSERTED.items()}
     return upsert(current, batch, ["order_id"], update=refreshed, lock="override_flag",
                   insert_defaults=defaults)
 

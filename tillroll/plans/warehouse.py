@@ -8,6 +8,7 @@ table exists (``stored``), merges start from it; otherwise from empty.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,6 @@ class Warehouse:
 
     def _work(self) -> str | None:
         if self._work_root is None:
-            import uuid
             from tillroll.session import checkpoint_root
             base = checkpoint_root(self.spark)
             self._work_root = f"{base.rstrip('/')}/warehouse/{uuid.uuid4().hex}"
@@ -55,11 +55,11 @@ class Warehouse:
         return f"{self._work()}/tables"
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once under the work folder and continue from the copy."""
+        """Write ``df`` to a new folder under the work folder and continue from the copy."""
         root = self._work() if self.materialize else None
         if root is None:
             return df
-        path = f"{root}/{name}"
+        path = f"{root}/{name}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -70,13 +70,16 @@ class Warehouse:
     # --- orders -----------------------------------------------------------
     @cached_property
     def newest_orders(self) -> DataFrame:
-        """Newest landed version of every order, typed (no validation)."""
+        """Newest landed version of every order, typed, and whether it passes validation."""
         return self.keep("newest_orders", orders_plan.normalize(
-            orders_plan.newest_versions(self.raw("shop_orders"), orders_plan.ORDER_FIELDS), self.cfg))
+            orders_plan.newest_versions(self.raw("shop_orders"), orders_plan.ORDER_FIELDS), self.cfg, (F.size(orders_plan.violation_reasons()) == 0).alias("passes")))
 
     @cached_property
     def orders_ingested(self) -> DataFrame:
         current = self.stored.get("orders")
+        if self.cfg.full_history:
+            batch = self.newest_orders.where("passes").drop("passes")
+            return self.keep("orders_ingested", orders_plan.inserted(batch) if current is None else orders_plan.merge(current, batch))
         if current is None:
             return self.keep("orders_ingested", orders_plan.first_load(self.raw("shop_orders"), self.cfg))
         return self.keep("orders_ingested", orders_plan.ingest(self.raw("shop_orders"), current, self.cfg))
