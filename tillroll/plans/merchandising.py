@@ -303,7 +303,7 @@ def catalogue_testing(sales: DataFrame, catalogue: DataFrame, ad_products: DataF
         whole_days(_as_of(cfg), F.col("_created")).alias("days_since_created"), "active",
         round_money(spend, 2).alias("catalogue_spend"), F.coalesce("impr", z).cast("bigint").alias("catalogue_impressions"),
         F.coalesce("clicks", z).cast("bigint").alias("catalogue_clicks"),
-        ratio(spend, F.col("clicks"), 2).alias("catalogue_cpc"),
+        ratio(spend, F.col("clicks"), 3).alias("catalogue_cpc"),
         ratio(spend, F.col("impr"), 3, factor=1000).alias("catalogue_cpm"),
         F.coalesce("purch", z).cast("bigint").alias("meta_reported_purchases"),
         round_money(F.coalesce("mrev", z), 2).alias("meta_reported_revenue"),
