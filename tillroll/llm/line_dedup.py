@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.shared import table
 
 WINDOW_LINES = 3
+# White space that doesn't count at the ends of a line, such as the carriage return of some line ends.
+WHITE = " \t\r\v\f"
 
 
 def windows(docs: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def windows(docs: DataFrame) -> DataFrame:
 
     Lines are compared without white space around them; blank ones don't count, but lie within a window.
     """
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(line, F.lit(WHITE)).alias("line")))
     lines = F.transform(F.filter(lines, lambda x: x["line"] != ""), lambda x: F.struct(x["at"], F.xxhash64(x["line"]).alias("hash")))
     docs = docs.select("doc_id", F.xxhash64("text").alias("copy"), lines.alias("lines")).where(F.size("lines") >= WINDOW_LINES)
     run = F.transform(F.sequence(F.lit(1), F.size("lines") - (WINDOW_LINES - 1)), lambda i: F.struct(
