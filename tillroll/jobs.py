@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
 from tillroll.operators.store import TableStore
-from tillroll.plans import accounting, alerts, customers, finance, fulfilment, health, integrity, ledger, marketing, merchandising
+from tillroll.plans import accounting, alerts, customers, finance, forecast, fulfilment, health, integrity, ledger, marketing, merchandising
 from tillroll.plans import orders as orders_plan
-from tillroll.plans import payments, refresh, returns
+from tillroll.plans import payments, profit, refresh, returns
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources import sheets
 from tillroll.sources.landed import Landed
@@ -374,6 +374,24 @@ def pl_trends(spark, root, cfg=None):
     return finance.pl_trends(_pl(w), w.orders, _email(w), w.cfg)
 
 
+def product_profit(spark, root, cfg=None):
+    """Monthly profit of each product after all costs that can be laid to it."""
+    w = warehouse(spark, root, cfg)
+    return profit.product_profit(_sales(w), w.orders, w.returns, _ad_products(w), w.cfg)
+
+
+def revenue_restatement(spark, root, cfg=None):
+    """How far each closed month's revenue has moved since."""
+    w = warehouse(spark, root, cfg)
+    return profit.revenue_restatement(w.raw("shop_orders"), w.cfg)
+
+
+def sales_forecast(spark, root, cfg=None):
+    """Orders expected on each of the next 28 days, with a backtest."""
+    w = warehouse(spark, root, cfg)
+    return forecast.sales_forecast(w.orders_ingested, w.cfg)
+
+
 def cash_reconciliation(spark, root, cfg=None):
     return finance.cash_reconciliation(_pl(warehouse(spark, root, cfg)))
 
@@ -487,6 +505,13 @@ def bought_together(spark, root, cfg=None):
     return customers.bought_together(_sales(warehouse(spark, root, cfg)))
 
 
+def product_recommendations(spark, root, cfg=None):
+    """Up to five products to offer each customer next."""
+    w = warehouse(spark, root, cfg)
+    sales = w.keep("sales", _sales(w))
+    return customers.product_recommendations(sales, w.orders_ingested, customers.bought_together(sales), w.catalogue)
+
+
 def customer_cohorts(spark, root, cfg=None):
     w = warehouse(spark, root, cfg)
     return customers.customer_cohorts(w.orders_ingested, w.cfg)
@@ -546,6 +571,13 @@ def search_console_ingest(spark, root, cfg=None):
     return marketing.search_console(warehouse(spark, root, cfg).raw("traffic_rows"))
 
 
+def search_landing_pages(spark, root, cfg=None):
+    """Search results of each page beside its visits and sales."""
+    w = warehouse(spark, root, cfg)
+    traffic = w.raw("traffic_rows")
+    return marketing.search_landing_pages(marketing.search_console(traffic), marketing.pages(traffic), _sales(w), w.cfg)
+
+
 def funnel_daily(spark, root, cfg=None):
     return marketing.funnel_daily(_channels(warehouse(spark, root, cfg)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import RunConfig
-from tillroll.functions import MONEY, first_of, id_text, money, newest, pct, ratio
+from tillroll.functions import MONEY, first_of, id_text, local_month, money, newest, pct, ratio
 from tillroll.operators.merge import sync_snapshot, sync_snapshot_within
 
 # --- ads --------------------------------------------------------------------------
@@ -201,6 +201,35 @@ def search_console(raw: DataFrame) -> DataFrame:
         F.max("ctr").alias("ctr"), F.max("position").alias("position"))
 
 
+def page_path(url: Column) -> Column:
+    """What follows the host, without query and fragment; '/' when nothing does."""
+    path = F.regexp_replace(F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", ""), r"(?s)[?#].*$", "")
+    return F.when(path == "", F.lit("/")).otherwise(path)
+
+
+def search_landing_pages(search: DataFrame, visits: DataFrame, sales: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Monthly search results of each page beside its visits and the sales of the product it shows.
+
+    Search results, those of the month before and visits are stacked and summed once by page and month.
+    """
+    key = ["property_id", "month", "page_path"]
+    found = search.where("report = 'search_pages'").groupBy("property_id", F.trunc("date", "month").alias("month"), page_path(F.col("dimension")).alias("page_path")).agg(
+        F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"), F.sum(F.col("position") * F.col("impressions")).alias("_weighted"))
+    before = found.select("property_id", F.add_months("month", 1).alias("month"), "page_path", F.col("clicks").alias("clicks_before"))
+    visited = visits.select("property_id", F.trunc("date", "month").alias("month"), page_path(F.col("page_path")).alias("page_path"), "entrances", "page_views")
+    counts = ["clicks", "impressions", "clicks_before", "entrances", "page_views"]
+    rows = found.withColumn("_found", F.lit(True)).unionByName(before, allowMissingColumns=True).unionByName(visited, allowMissingColumns=True).groupBy(*key).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts], F.sum("_weighted").alias("_weighted"), F.bool_or("_found").alias("_found")).where("_found")
+    brand = F.when(F.startswith("property_id", F.lit("prop-")), F.substring("property_id", 6, 1 << 30))
+    handle = F.when(F.contains("page_path", F.lit("/products/")), F.substring_index("page_path", "/products/", -1))
+    sold = sales.where("product_handle IS NOT NULL").groupBy(
+        F.col("brand_id").alias("_brand"), local_month("order_created_at", cfg.local_tz).alias("month"), F.col("product_handle").alias("_handle")).agg(
+        F.sum("quantity").alias("units"), F.sum("line_total_gbp").alias("revenue"))
+    return rows.withColumns({"_brand": brand, "_handle": handle}).join(sold, ["_brand", "month", "_handle"], "left").select(
+        *key, "clicks", "impressions", pct("clicks", "impressions").alias("ctr_pct"), F.try_divide("_weighted", "impressions").alias("avg_position"), "clicks_before", "entrances",
+        "page_views", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"), F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))
+
+
 def funnel_daily(ch: DataFrame) -> DataFrame:
     agg = ch.groupBy("date", "property_id", "channel_group").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in
