@@ -509,7 +509,8 @@ def product_recommendations(spark, root, cfg=None):
     """Up to five products to offer each customer next."""
     w = warehouse(spark, root, cfg)
     sales = w.keep("sales", _sales(w))
-    return customers.product_recommendations(sales, w.orders_ingested, customers.bought_together(sales), w.catalogue)
+    pairs = w.keep("bought_together", customers.bought_together(sales))
+    return customers.product_recommendations(sales, w.orders_ingested, pairs, w.catalogue)
 
 
 def customer_cohorts(spark, root, cfg=None):
