@@ -54,8 +54,8 @@ def word_entries(content: np.ndarray, start: np.ndarray, size: np.ndarray) -> np
     return (np.stack(keys, axis=1) * odd[1] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def batch_entries(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray]:
-    """Entries of all words, restored ones too, and the text each belongs to."""
+def batch_entries(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray, int]:
+    """Entries of all words, the text each belongs to, and how many words stand as they are; restored ones follow them."""
     content, offsets = bytes_and_offsets(texts)
     content = lowered(content)
     letter = SYMBOL[content] > 0
@@ -64,13 +64,14 @@ def batch_entries(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.n
     start = np.flatnonzero(letter & (edge[:-1] | ~np.append(False, letter[:-1])[:len(content)]))
     end = np.flatnonzero(letter & (edge[1:] | ~np.append(letter[1:], False)[:len(content)])) + 1
     entries, text = word_entries(content, start, end - start), np.searchsorted(offsets, start, "right") - 1
+    plain = len(entries)
     words, within = restorer(content, offsets)
     if words:
         more = [w.encode() for w in words]
         size = np.array([len(w) for w in more])
         entries = np.concatenate([entries, word_entries(np.frombuffer(b"".join(more), np.uint8), np.cumsum(size) - size, size)])
         text = np.concatenate([text, within])
-    return entries, text
+    return entries, text, plain
 
 
 def strength(toxic, clean, share: float):
@@ -89,15 +90,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.slope * (peaks - self.middle)))
 
 
-def peaks(entries: np.ndarray, text: np.ndarray, n: int, strengths: np.ndarray) -> np.ndarray:
+def peaks(entries: np.ndarray, text: np.ndarray, plain: int, n: int, strengths: np.ndarray) -> np.ndarray:
     """The strongest entries of the ``STRONGEST`` strongest different words of each text, summed up; zero without any.
 
-    Words with the same strongest entry count once, as several readings of a disguised word have.
+    A disguised word has several readings, so restored words with the same strongest entry count once.
     """
     each = strengths[entries]
     which, strong = each.argmax(axis=1), each.max(axis=1, initial=0)
     some = np.flatnonzero(strong > 0)
-    _, once = np.unique(text[some] << TABLE_BITS | entries[some, which[some]], return_index=True)
+    same = np.where(some < plain, entries[some, -1], entries[some, which[some]])
+    _, once = np.unique(text[some] << TABLE_BITS | same, return_index=True)
     some = some[once]
     some = some[np.lexsort((-strong[some], text[some]))]
     first = np.searchsorted(text[some], text[some], "left")
@@ -145,7 +147,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> ToxicityM
         restorer, n = Restorer(restorer_model), np.zeros((2, cells + 1), np.int32)
         for batch in batches:
             for part in by_bytes(batch, most=GROUP):
-                entries, text = batch_entries(part.column("text"), restorer)
+                entries, text, _ = batch_entries(part.column("text"), restorer)
                 toxic = part.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
                 once = np.unique((text[:, None] * cells + entries).ravel())
                 for kind in (0, 1):
@@ -172,9 +174,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> ToxicityM
         restorer = Restorer(restorer_model, anywhere=True)
         for batch in batches:
             for part in by_bytes(batch, most=GROUP):
-                entries, text = batch_entries(part.column("text"), restorer)
+                found = batch_entries(part.column("text"), restorer)
                 label = part.column("toxic").to_numpy(zero_copy_only=False)
-                both = np.stack([peaks(entries, text, len(label), s) for s in others])
+                both = np.stack([peaks(*found, len(label), s) for s in others])
                 yield pa.RecordBatch.from_arrays([pa.array(np.round(np.where(label > 0, both[1], both[0]), 1).astype(float)), part.column("toxic")], ["peak", "toxic"])
 
     measured = map_arrow(sample, measure, "peak double, toxic int").groupBy("peak").agg(F.avg("toxic"), F.count("*")).collect()
