@@ -33,10 +33,10 @@ def windows(docs: DataFrame) -> DataFrame:
         "run.window", F.struct("doc_id", "copy", "run.begin").alias("place"), "run.end")
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the repeated lines cut from ``text``, and ``_removed``, their number.
+def drop_repeated_lines(docs: DataFrame, count: str | None = "_removed") -> DataFrame:
+    """The rows of ``docs`` with the repeated lines cut from ``text``, and their number in column ``count``, unless that is None.
 
-    Other columns pass through.  A missing text stays missing; a document whose lines all repeat
+    Other columns pass through, but for one that is already called like ``count``.  A missing text stays missing; a document whose lines all repeat
     keeps an empty text.  Rows with the same id and text count as one document and get the same text.
     """
     found = windows(docs)
@@ -49,8 +49,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = F.split("row.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return rows.withColumn("new", text).select(*[F.col("new").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
-                                               F.coalesce(F.size("gone"), F.lit(0)).alias("_removed"))
+    number = [F.coalesce(F.size("gone"), F.lit(0)).alias(count)] if count else []
+    return rows.withColumn("new", text).select(*[F.col("new").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != count], *number)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.shared import unused
+
 PLACE_BITS = 30
 LAST = (1 << PLACE_BITS) - 1
 
@@ -33,7 +35,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     Words are what white space separates, without regard to case.  A text of fewer than four words has one hash, of
     all its words; one without words, or a missing one, has an empty fingerprint.
     """
-    t = "_winnow"
+    t = unused(df, "_winnow")
     steps = [
         F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), ""),
         F.transform(t, lambda word: F.xxhash64(word)),
