@@ -8,39 +8,49 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import chunked_bpe, decontamination, line_dedup, simhash, toxicity
-from tillroll.llm.shared import stored, table
+from tillroll.llm.shared import stored, table, unused
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that score below the threshold, by a model from the table ``labels``."""
+    """Documents that score below the threshold, by a model from the table ``labels``; those without a text stay."""
     model = toxicity.train(docs, table(spark, folder, "labels").where(~toxicity.held_out()))
     return toxicity.keep_clean(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that repeat earlier ones in runs of three or more."""
-    kept = line_dedup.drop_repeated_lines(docs).drop("_removed")
+    kept = line_dedup.drop_repeated_lines(docs, count=None)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
 
+def _same(docs: DataFrame, others: DataFrame) -> tuple[DataFrame, Column]:
+    """``others`` with names that ``docs`` hasn't, and whether a row of each has the same id and text."""
+    names = {c: unused(docs, f"_{c}") for c in ("doc_id", "copy")}
+    return others.withColumnsRenamed(names), F.col("doc_id").eqNullSafe(F.col(names["doc_id"])) & (F.xxhash64("text") == F.col(names["copy"]))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.  Of repeated rows one stays."""
-    found = simhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), F.col("chosen").alias("_chosen"))
-    others = stored(found.agg(F.count("*").alias("_n")).where("NOT _chosen OR _n > 1"), "near-duplicates")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy"))
-    repeated = docs.join(others.where("_chosen"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(others, same, "left_anti").unionByName(repeated)
+    """One document of each group of near duplicates: the one with the smallest id.  Of repeated rows one stays.
+
+    Texts without words, and missing ones, are duplicates of each other.
+    """
+    found = simhash.near_duplicates(docs).groupBy("doc_id", "copy", "chosen").agg(F.count("*").alias("n"))
+    others = stored(found.where("NOT chosen OR n > 1"), "near-duplicates")
+    once, same = _same(docs, others.where("chosen").select("doc_id", "copy"))
+    repeated = docs.join(once, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    every, same = _same(docs, others.select("doc_id", "copy"))
+    return docs.join(every, same, "left_anti").unionByName(repeated)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no part of the table ``benchmark``."""
+    """Documents that hold no part of the table ``benchmark``; those without a text stay."""
     found = decontamination.leaks(docs, table(spark, folder, "benchmark"))
-    hit = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("_hit"), F.col("copy").alias("_copy")).distinct(), "leaks")
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")) & (F.xxhash64("text") == F.col("_copy")), "left_anti")
+    hit, same = _same(docs, stored(found.where("n_hit > 0").select("doc_id", "copy").distinct(), "leaks"))
+    return docs.join(hit, same, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
