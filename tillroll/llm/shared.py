@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import gc
 import tempfile
 import uuid
 import zipfile
@@ -60,11 +62,16 @@ def _send_package(application: str) -> None:
 def map_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow``, after Spark has sent this package to the executors, which may not have it installed.
 
-    Spark keeps workers for later tasks, so each task gives back the memory that Arrow would hold for itself.
+    Spark keeps workers for later tasks, so each task gives back the memory that Python, Arrow and the C library would
+    hold for themselves.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
+        gc.collect()
         pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
 
     _send_package(df.sparkSession.sparkContext.applicationId)
     return df.mapInArrow(run, schema)
