@@ -9,6 +9,7 @@ from tillroll import RunConfig, jobs
 from tillroll.operators.rules import categorize
 from tillroll.operators.store import TableStore
 from tillroll.plans import finance, marketing
+from tillroll.plans.warehouse import Warehouse
 
 RULES = "id int, ledger string, card string, pattern string, match_field string, match_type string, our_category string"
 
@@ -158,3 +159,12 @@ def test_a_refused_tag_run_changes_no_tags_and_the_alert_reads_the_last_good_one
     assert effect == [] and store.read("best_seller_runs").where("refused").first().refusal_reason == "empty_set"
     found = alerts.alert_tag_changes(store.read("best_seller_changes"), store.read("best_seller_runs"), cfg).collect()
     assert sorted((r.run_at.hour, r.product_id, r.action) for r in found) == [(5, "1", "add"), (5, "9", "remove")]
+
+
+def test_orders_pass_through_all_steps_once(spark, data_dir):
+    cfg = RunConfig(as_of=datetime(2025, 12, 31, tzinfo=timezone.utc), full_history=True)
+    built = Warehouse(spark, f"{data_dir}/sf0.001", cfg, materialize=False).orders
+    plan = built._jdf.queryExecution().optimizedPlan().toString()
+    # One join for each source of fees, costs and flags, and those that link its records to orders.
+    assert sum("Join " in line for line in plan.splitlines()) <= 10
+    assert built.count() == built.select("order_id").distinct().count() > 0
