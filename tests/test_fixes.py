@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll import RunConfig, jobs
 from tillroll.operators.rules import categorize
 from tillroll.operators.store import TableStore
-from tillroll.plans import finance, marketing
+from tillroll.plans import finance, fulfilment, marketing
 from tillroll.plans.warehouse import Warehouse
 
 RULES = "id int, ledger string, card string, pattern string, match_field string, match_type string, our_category string"
@@ -168,3 +168,11 @@ def test_orders_pass_through_all_steps_once(spark, data_dir):
     # One join for each source of fees, costs and flags, and those that link its records to orders.
     assert sum("Join " in line for line in plan.splitlines()) <= 10
     assert built.count() == built.select("order_id").distinct().count() > 0
+
+
+def test_large_tables_are_not_copied_to_every_task(spark):
+    orders = spark.createDataFrame([("1", "#NF1", "paid")], "order_id string, order_name string, financial_status string")
+    subs = spark.createDataFrame([("gelato", "a", "NF1"), ("printify", "b", "#NF1"), ("printify", "c", "NF1")], "provider string, provider_order_id string, order_reference string")
+    found = fulfilment.match(orders, subs)
+    assert sorted(r.provider_order_id for r in found.collect()) == ["a", "b"]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
