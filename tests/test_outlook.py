@@ -65,6 +65,30 @@ def test_recommended_products_are_new_and_on_sale(spark):
     assert got == [("ann", 1, "c", D("0.9")), ("cat", 1, "b", D("0.4")), ("cat", 2, "c", D("0.4")), ("dan", 1, "b", D("0.4")), ("dan", 2, "c", D("0.4"))]
 
 
+def test_recommendations_do_not_depend_on_how_scores_are_dealt(spark):
+    bought = [(f"o{c}{k}", f"c{c}", f"p{(c * c + k * (c % 7 + 1)) % 40:02}") for c in range(60) for k in range(c % 9 + 1)]
+    sales = spark.createDataFrame([("b" if o[1] < "4" else "d", o[:2], p, AT, 1, D(1), None, p) for o, _, p in bought], SALES)
+    orders = spark.createDataFrame(sorted({(o[:2], f"c{int(o[1]) % 5}") for o, _, _ in bought}), "order_id string, customer_id string")
+    catalogue = spark.createDataFrame([(b, f"p{p:02}", True) for b in "bd" for p in range(40)], "brand_id string, product_id string, active boolean")
+    pairs = customers.bought_together(sales).cache()
+    one, many = ({tuple(r) for r in customers.product_recommendations(sales, orders, pairs, catalogue, tile=n).collect()} for n in (10**6, 9))
+    assert one == many
+
+    own, lead = {}, {}
+    customer = dict(map(tuple, orders.collect()))
+    for r in sales.collect():
+        own.setdefault((r.brand_id, customer[r.order_id]), set()).add(r.product_id)
+    for r in pairs.collect():
+        lead[r.brand_id, r.product_a, r.product_b], lead[r.brand_id, r.product_b, r.product_a] = r.confidence_ab, r.confidence_ba
+    for (brand, who), has in own.items():
+        score = {}
+        for (b, a, z), c in lead.items():
+            if b == brand and a in has and z not in has:
+                score[z] = score.get(z, 0) + c
+        best = sorted(score.items(), key=lambda x: (-x[1], x[0]))[:5]
+        assert sorted(r[2:] for r in one if r[:2] == (brand, who)) == [(n, p, s) for n, (p, s) in enumerate(best, 1)]
+
+
 def test_search_results_of_pages(spark):
     day, before = date(2025, 7, 2), date(2025, 6, 2)
     search = spark.createDataFrame([("search_pages", d, "prop-b", u, c, i, p) for d, u, c, i, p in (
